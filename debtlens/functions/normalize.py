@@ -72,8 +72,10 @@ def parse_money(c: Column | str) -> Column:
         bare.contains(","),
         F.replace(F.replace(bare, F.lit("."), F.lit("")), F.lit(","), F.lit(".")),
     ).otherwise(bare)
-    cut = F.regexp_extract(dotted, r"^(-?[0-9]+(\.[0-9]{1,2})?)", 1)
-    return F.when(dotted.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), cut.try_cast(MONEY))
+    # One pass: the whole text must be digits with an optional decimal part;
+    # group 1 keeps at most two decimals. No match gives '', which casts to NULL.
+    cut = F.regexp_extract(dotted, r"^(-?[0-9]+(?:\.[0-9]{1,2})?)[0-9]*$", 1)
+    return cut.try_cast(MONEY)
 
 
 def parse_period(c: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:

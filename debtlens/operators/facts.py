@@ -47,7 +47,7 @@ SUMMARY_COLUMNS = (
 )
 
 
-def debt_facts(admitted: DataFrame, forms: DataFrame, hot_persons: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def debt_facts(admitted: DataFrame, forms: DataFrame, hot_persons: list, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each admitted debt joined to every valid form of the same person (not the same period).
 
     A person with k valid forms has each debt k times; admitted debts without a
@@ -86,7 +86,7 @@ def person_month(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 
 def debt_proposals(
-    facts: DataFrame, months: DataFrame, hot_persons: DataFrame, policy: Policy = DEFAULT_POLICY
+    facts: DataFrame, months: DataFrame, hot_persons: list, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Fact rows with their person-month indicators and the allocated instalment.
 
@@ -97,7 +97,7 @@ def debt_proposals(
     indicators = months.select(*PERSON_MONTH_KEYS, "total_debt", "capacity", "commitment_pct", "band")
     with_keys = facts.filter(F.col("department").isNotNull())
     joined = salted_join(
-        with_keys, indicators, list(PERSON_MONTH_KEYS), hot_persons, how="inner", policy=policy, hot_on=["person_id"]
+        with_keys, indicators, list(PERSON_MONTH_KEYS), hot_persons, how="inner", policy=policy, hot_on="person_id"
     )
     return joined.withColumn(
         "allocated_instalment", allocate_proposal(F.col("capacity"), F.col("total_debt"), F.col("balance"))

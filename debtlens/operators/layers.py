@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from debtlens.functions.normalize import clean_id
 from debtlens.operators import facts as fx
 from debtlens.operators import stage
-from debtlens.operators.skew import hot_keys, key_counts
+from debtlens.operators.skew import hot_values
 from debtlens.policy import DEFAULT_POLICY, Policy
 
 
@@ -52,10 +52,10 @@ class Layers:
         return stage.quarantine_debts(self.staged_debts, self.policy)
 
     @cached_property
-    def hot_persons(self) -> DataFrame:
-        """Persons holding a hot share of the raw debt rows (bounded list)."""
+    def hot_persons(self) -> list:
+        """Persons holding a hot share of the raw debt rows (a bounded list)."""
         persons = self.raw_debts.select(clean_id("person_id").alias("person_id"))
-        return hot_keys(key_counts(persons, ["person_id"]), ["person_id"], self.policy)
+        return hot_values(persons, "person_id", self.policy)
 
     @cached_property
     def debt_facts(self) -> DataFrame:

@@ -3,91 +3,89 @@
 One creditor, one person or the blank debt id can hold a large share of the
 rows. A plain sort-merge join sends every row of such a key to one task. Here a
 key is *hot* when it holds at least ``share`` of all rows (and at least
-``min_rows``). That bounds the hot list to ``1/share`` keys, so it is safe to
-broadcast. Rows of hot keys are spread over ``buckets`` salt values on the big
-side, and the other side's rows for those keys are copied once per salt value;
-cold keys join as usual with salt 0.
+``min_rows``). At most ``1/share`` keys can pass that test, so the hot list is
+bounded no matter how large the data grows; it is found by one pre-aggregated
+pass over the key column and kept as a literal set in the plan. Rows of hot keys
+are spread over ``buckets`` salt values on the big side, and the other side's
+rows for those keys are copied once per salt value; cold keys join as usual.
+When no key is hot the join is an ordinary equi-join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.policy import DEFAULT_POLICY, Policy
 
-_HOT = "__hot"
-_SALT = "__salt"
-
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key (NULL is a key), pre-aggregated on the map side."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Keys of ``counts`` (from ``key_counts``) holding at least the policy's hot share of rows.
+def hot_values(df: DataFrame, key: str, policy: Policy = DEFAULT_POLICY) -> list:
+    """Values of ``key`` holding at least the policy's hot share of the rows of ``df``.
 
-    The result has at most ``1 / policy.hot_key_share`` rows by construction.
+    Returns at most ``1 / policy.hot_key_share`` values (NULL included when hot).
     """
+    counts = key_counts(df.select(key), [key])
     total = counts.agg(F.sum("rows")).scalar()
     threshold = F.greatest(total * F.lit(policy.hot_key_share), F.lit(policy.hot_key_min_rows))
-    return counts.filter(F.col("rows") >= threshold).select(*keys)
+    bound = int(1 / policy.hot_key_share) + 1
+    return [r[0] for r in counts.filter(F.col("rows") >= threshold).select(key).limit(bound).collect()]
+
+
+def _is_hot(c: Column, hot: Sequence) -> Column:
+    values = [v for v in hot if v is not None]
+    flag = c.isin(values) if values else F.lit(False)
+    if any(v is None for v in hot):
+        flag = flag | c.isNull()
+    return F.coalesce(flag, F.lit(False))
 
 
-def _mark_hot(df: DataFrame, hot: DataFrame, keys: Sequence[str], null_safe: bool, tag: str) -> DataFrame:
-    """``df`` plus a boolean column ``_HOT`` that is true for rows of a hot key."""
-    flagged = F.broadcast(
-        hot.select(*(F.col(k).alias(f"{tag}{k}") for k in keys)).distinct().withColumn(_HOT, F.lit(True))
-    )
-    cond = [
-        (F.col(k).eqNullSafe(F.col(f"{tag}{k}")) if null_safe else F.col(k) == F.col(f"{tag}{k}"))
-        for k in keys
-    ]
-    joined = df.join(flagged, on=cond, how="left")
-    return joined.drop(*(f"{tag}{k}" for k in keys)).withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
+def _eq(a: Column, b: Column, null_safe: bool) -> Column:
+    return a.eqNullSafe(b) if null_safe else a == b
 
 
 def salted_join(
     big: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
-    hot: DataFrame,
+    hot: Sequence,
     how: str = "inner",
     null_safe: bool = False,
     policy: Policy = DEFAULT_POLICY,
-    hot_on: Sequence[str] | None = None,
+    hot_on: str | None = None,
 ) -> DataFrame:
-    """Equi-join ``big`` to ``other`` on ``keys`` with hot keys spread over salt buckets.
+    """Equi-join ``big`` to ``other`` on ``keys``, spreading hot keys over salt buckets.
 
-    ``hot`` lists hot values of ``hot_on``, a subset of ``keys`` (all keys by
+    ``hot`` lists hot values of the column ``hot_on`` (the first key by
     default): a hot person salts every person-month of that person. ``how`` is
     'inner' or 'left' (keeping every row of ``big``). The result has the columns
-    of ``big`` followed by the non-key columns of ``other``, exactly as an
-    ordinary join on ``keys`` would.
+    of ``big`` followed by the non-key columns of ``other``, as an ordinary join
+    on ``keys`` would.
     """
-    hot_on = list(hot_on or keys)
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
-    buckets = policy.salt_buckets
+    hot_on = hot_on or keys[0]
     big_cols = big.columns
     other_cols = [c for c in other.columns if c not in keys]
+    right = other.select(*(F.col(k).alias(f"__r_{k}") for k in keys), *other_cols)
+    if not hot:
+        cond = [_eq(big[k], right[f"__r_{k}"], null_safe) for k in keys]
+        return big.join(right, on=cond, how=how).select(*big_cols, *other_cols)
+
+    buckets = policy.salt_buckets
     # A deterministic salt: a retried task puts every row in the same bucket again.
-    salted_big = _mark_hot(big, hot, hot_on, null_safe, "__hb_").select(
-        *big_cols,
-        F.when(F.col(_HOT), F.pmod(F.xxhash64(*big_cols), F.lit(buckets))).otherwise(F.lit(0)).alias("__l_salt"),
-    )
-    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_other = _mark_hot(other, hot, hot_on, null_safe, "__ho_").select(
-        *(F.col(k).alias(f"__r_{k}") for k in keys),
-        F.explode(copies).alias("__r_salt"),
-        *(F.col(c).alias(f"__r_{c}") for c in other_cols),
-    )
-    cond = [
-        (F.col(k).eqNullSafe(F.col(f"__r_{k}")) if null_safe else F.col(k) == F.col(f"__r_{k}"))
-        for k in keys
-    ] + [F.col("__l_salt") == F.col("__r_salt")]
-    joined = salted_big.join(salted_other, on=cond, how=how)
-    return joined.select(*big_cols, *(F.col(f"__r_{c}").alias(c) for c in other_cols))
+    salt = F.when(_is_hot(F.col(hot_on), hot), F.pmod(F.xxhash64(*big_cols), F.lit(buckets))).otherwise(F.lit(0))
+    salted_big = big.withColumn("__l_salt", salt)
+    copies = F.when(
+        _is_hot(F.col(f"__r_{hot_on}"), hot), F.sequence(F.lit(0), F.lit(buckets - 1))
+    ).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("__r_salt", F.explode(copies))
+    cond = [_eq(salted_big[k], salted_right[f"__r_{k}"], null_safe) for k in keys]
+    cond.append(salted_big["__l_salt"] == salted_right["__r_salt"])
+    return salted_big.join(salted_right, on=cond, how=how).select(*big_cols, *other_cols)

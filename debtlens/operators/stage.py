@@ -20,7 +20,7 @@ from debtlens.functions.normalize import (
     parse_money,
     parse_period,
 )
-from debtlens.operators.skew import hot_keys, key_counts, salted_join
+from debtlens.operators.skew import hot_values, key_counts, salted_join
 from debtlens.policy import DEFAULT_POLICY, Policy
 
 STAGED_FORM_COLUMNS = ("source_file", "person_id", "period", "department", "net_income", "basic_expense")
@@ -63,51 +63,55 @@ def type_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 
 def form_rules(policy: Policy = DEFAULT_POLICY) -> list[tuple[str, Column]]:
-    """Ordered (reason, failure) rules of a staged form; the first failure names the reason."""
+    """Ordered (reason, pass) rules of a staged form.
+
+    A rule passes when its predicate is true; false or unknown is a failure,
+    and the first failing rule names the quarantine reason.
+    """
     missing_id, bad_period, bad_income, bad_expense = policy.form_reasons
     return [
-        (missing_id, F.col("person_id").isNull()),
-        (bad_period, F.col("period").isNull()),
-        (bad_income, F.col("net_income").isNull() | (F.col("net_income") <= 0)),
-        (bad_expense, F.col("basic_expense").isNull() | (F.col("basic_expense") < 0)),
+        (missing_id, F.col("person_id").isNotNull()),
+        (bad_period, F.col("period").isNotNull()),
+        (bad_income, F.col("net_income") > 0),
+        (bad_expense, F.col("basic_expense") >= 0),
     ]
 
 
 def debt_rules(policy: Policy = DEFAULT_POLICY, with_repeats: bool = True) -> list[tuple[str, Column]]:
-    """Ordered (reason, failure) rules of a staged debt; the first failure names the reason."""
+    """Ordered (reason, pass) rules of a staged debt; see ``form_rules``."""
     missing_id, missing_person, repeated, bad_balance, bad_instalment, bad_type = policy.debt_reasons
     rules = [
-        (missing_id, F.col("debt_id").isNull()),
-        (missing_person, F.col("person_id").isNull()),
-        (repeated, F.col("id_occurrences") > 1),
-        (bad_balance, F.col("balance").isNull() | (F.col("balance") <= 0)),
-        (bad_instalment, F.col("instalment").isNull() | (F.col("instalment") < 0)),
-        (
-            bad_type,
-            F.col("creditor_type").isNull() | ~F.col("creditor_type").isin(*policy.creditor_types),
-        ),
+        (missing_id, F.col("debt_id").isNotNull()),
+        (missing_person, F.col("person_id").isNotNull()),
+        (repeated, F.col("id_occurrences") <= 1),
+        (bad_balance, F.col("balance") > 0),
+        (bad_instalment, F.col("instalment") >= 0),
+        (bad_type, F.col("creditor_type").isin(*policy.creditor_types)),
     ]
     return rules if with_repeats else [r for r in rules if r[0] != repeated]
 
 
-def _any_failure(rules: list[tuple[str, Column]]) -> Column:
-    out = F.lit(False)
-    for _, failure in rules:
-        out = out | failure
-    return out
+def _all_pass(rules: list[tuple[str, Column]]) -> Column:
+    """True when every rule passes; each column is referenced once, so each
+    parsed value is computed once per row."""
+    out = F.lit(True)
+    for _, passes in rules:
+        out = out & passes
+    return F.coalesce(out, F.lit(False))
 
 
-def _first_reason(rules: list[tuple[str, Column]]) -> Column:
+def first_reason(rules: list[tuple[str, Column]]) -> Column:
+    """The reason of the first rule that does not pass, or NULL when all pass."""
     out = F.lit(None).cast("string")
-    for reason, failure in reversed(rules):
-        out = F.when(failure, F.lit(reason)).otherwise(out)
+    for reason, passes in reversed(rules):
+        out = F.when(~F.coalesce(passes, F.lit(False)), F.lit(reason)).otherwise(out)
     return out
 
 
 def stage_forms(raw_forms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every raw form line typed and cleaned, with ``is_valid``; no row is dropped."""
     typed = type_forms(raw_forms, policy)
-    return typed.withColumn("is_valid", ~_any_failure(form_rules(policy)))
+    return typed.withColumn("is_valid", _all_pass(form_rules(policy)))
 
 
 def count_debt_ids(typed_debts: DataFrame) -> DataFrame:
@@ -115,18 +119,20 @@ def count_debt_ids(typed_debts: DataFrame) -> DataFrame:
     return key_counts(typed_debts.select("debt_id"), ["debt_id"]).withColumnRenamed("rows", "id_occurrences")
 
 
-def stage_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def stage_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY, hot_ids: list | None = None) -> DataFrame:
     """Every raw debt object typed and cleaned, with ``id_occurrences`` and ``is_valid``.
 
     The id count is a map-side pre-aggregated ``groupBy`` joined back on the id
     (NULL-safe, so blank ids form one group), with hot ids salted, instead of a
-    window that would buffer a hot id's rows in one task.
+    window that would buffer a hot id's rows in one task. ``hot_ids`` may
+    pass a precomputed hot-id list (see ``skew.hot_values``).
     """
     typed = type_debts(raw_debts, policy)
     counts = count_debt_ids(typed)
-    hot = hot_keys(counts.withColumnRenamed("id_occurrences", "rows"), ["debt_id"], policy)
-    counted = salted_join(typed, counts, ["debt_id"], hot, how="inner", null_safe=True, policy=policy)
-    return counted.withColumn("is_valid", ~_any_failure(debt_rules(policy, with_repeats=False)))
+    if hot_ids is None:
+        hot_ids = hot_values(typed, "debt_id", policy)
+    counted = salted_join(typed, counts, ["debt_id"], hot_ids, how="inner", null_safe=True, policy=policy)
+    return counted.withColumn("is_valid", _all_pass(debt_rules(policy, with_repeats=False)))
 
 
 def valid_forms(staged_forms: DataFrame) -> DataFrame:
@@ -142,10 +148,10 @@ def admit_debts(staged_debts: DataFrame) -> DataFrame:
 
 def quarantine_forms(staged_forms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every invalid form with the first reason it fails."""
-    return staged_forms.filter(~F.col("is_valid")).withColumn("reason", _first_reason(form_rules(policy)))
+    return staged_forms.filter(~F.col("is_valid")).withColumn("reason", first_reason(form_rules(policy)))
 
 
 def quarantine_debts(staged_debts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every invalid debt and every copy of a repeated id, with the first failing reason."""
     rejected = ~F.col("is_valid") | (F.col("id_occurrences") > 1)
-    return staged_debts.filter(rejected).withColumn("reason", _first_reason(debt_rules(policy)))
+    return staged_debts.filter(rejected).withColumn("reason", first_reason(debt_rules(policy)))

@@ -33,8 +33,11 @@ def local_session(app: str = "debtlens", cores: int | str = "*", shuffle_partiti
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; a local session without one gets a temporary folder."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
