@@ -190,3 +190,159 @@ NORMALIZE_INTEGERS_SQL = (
     f"SELECT DISTINCT instalment_count AS raw_instalment_count, {_int32('instalment_count')} AS instalment_count "
     "FROM debt_records"
 )
+
+DUPLICATE_DEBT_IDS_SQL = f"""
+SELECT {_clean_id('debt_id')} AS debt_id, count(*) AS occurrences, count(DISTINCT source_file) AS files
+FROM debt_records WHERE {_clean_id('debt_id')} IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+REPEATED_DEBT_OBJECTS_SQL = """
+SELECT source_file, debt_id, person_id, creditor, creditor_type, balance, instalment, instalment_count,
+       count(*) AS copies
+FROM debt_records GROUP BY ALL HAVING count(*) >= 2
+"""
+REPEATED_FORMS_SQL = _q("""
+SELECT person_id, sum(n)::BIGINT AS forms, count(period) AS periods, max(n) >= 2 AS same_period
+FROM (SELECT person_id, period, count(*) AS n FROM valid_forms GROUP BY ALL)
+GROUP BY person_id HAVING sum(n) >= 2
+""")
+QUARANTINE_REASON_COUNTS_SQL = _q("""
+SELECT 'forms' AS source, reason, count(*) AS rows FROM form_quarantine GROUP BY reason
+UNION ALL
+SELECT 'debts', reason, count(*) FROM debt_quarantine GROUP BY reason
+""")
+BATCH_QUALITY_PROFILE_SQL = _q("""
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE is_valid AND id_occurrences = 1) AS admitted,
+       count(*) FILTER (WHERE reason = 'divida_id_ausente') AS missing_debt_id,
+       count(*) FILTER (WHERE reason = 'servidor_id_ausente') AS missing_person_id,
+       count(*) FILTER (WHERE reason = 'divida_id_duplicado') AS duplicated_id,
+       count(*) FILTER (WHERE reason = 'saldo_invalido') AS bad_balance,
+       count(*) FILTER (WHERE reason = 'parcela_invalida') AS bad_instalment,
+       count(*) FILTER (WHERE reason = 'tipo_credor_invalido') AS bad_creditor_type
+FROM (SELECT source_file, is_valid, id_occurrences, NULL AS reason FROM staged_debts
+      WHERE is_valid AND id_occurrences = 1
+      UNION ALL SELECT source_file, is_valid, id_occurrences, reason FROM debt_quarantine)
+GROUP BY source_file
+""")
+BAND_DISTRIBUTION_SQL = _q("""
+SELECT period, band, count(*) AS people,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY period) AS share
+FROM person_month GROUP BY period, band
+""")
+CAPACITY_OVERVIEW_SQL = _q("""
+SELECT period, count(*) AS people, count(*) FILTER (WHERE capacity = 0) AS zero_capacity,
+       count(*) FILTER (WHERE capacity > total_debt) AS capacity_above_debt,
+       CAST(sum(least(capacity, total_debt)) AS DECIMAL(38,2)) AS proposed_total,
+       CAST(sum(total_debt) AS DECIMAL(38,2)) AS debt_total
+FROM person_month GROUP BY period
+""")
+SETTLEMENT_HORIZON_SQL = _q("""
+SELECT person_id, period, department, total_debt, capacity,
+       CAST(least(capacity, total_debt) AS DECIMAL(28,2)) AS monthly_payment,
+       CASE WHEN capacity > 0 THEN CAST(ceil(total_debt / least(capacity, total_debt)) AS BIGINT) END
+         AS months_to_settle
+FROM person_month
+""")
+PERSON_DEBT_PROFILE_SQL = _q("""
+SELECT person_id, period, department, count(*) AS debts, count(DISTINCT creditor_type) AS creditor_types,
+       CAST(max(balance) AS DOUBLE) / CAST(sum(balance) AS DOUBLE) AS largest_share
+FROM facts GROUP BY person_id, period, department
+""")
+DEPARTMENT_TREND_SQL = _q("""
+SELECT *, CAST(total_debt - lag(total_debt) OVER (PARTITION BY department ORDER BY period) AS DECIMAL(38,2))
+            AS debt_change
+FROM (SELECT department, period, count(*) AS people, CAST(sum(total_debt) AS DECIMAL(38,2)) AS total_debt,
+             CAST(sum(capacity) AS DECIMAL(38,2)) AS total_capacity, avg(commitment_pct) AS mean_commitment_pct
+      FROM person_month GROUP BY department, period)
+""")
+PAYMENT_PLAN_PROJECTION_SQL = _q("""
+SELECT department, CAST(m AS INTEGER) AS month_offset,
+       count(*) FILTER (WHERE total_debt - m * least(capacity, total_debt) > 0) AS people_in_debt,
+       CAST(sum(greatest(total_debt - m * least(capacity, total_debt), 0)) AS DECIMAL(38,2)) AS remaining_total
+FROM person_month, range(1, 25) AS months(m)
+WHERE period = DATE '2026-08-01' AND department IS NOT NULL
+GROUP BY department, m
+""")
+CREDITOR_EXPOSURE_SQL = _q("""
+SELECT creditor, count(*) AS debts, count(DISTINCT person_id) AS people,
+       CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance, CAST(sum(instalment) AS DECIMAL(28,2)) AS total_instalment,
+       count(DISTINCT creditor_type) AS creditor_types
+FROM admitted GROUP BY creditor
+""")
+FILE_CAPTURE_AUDIT_SQL = """
+SELECT l.file_name, l.kind, l.batch, l.landings, l.first_landed_at, l.last_landed_at,
+       coalesce(CASE WHEN l.kind = 'debts' THEN d.n ELSE f.n END, 0) AS rows
+FROM (SELECT file_name, min(kind) AS kind, min(batch) AS batch, count(*) AS landings,
+             min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+      FROM landed_files GROUP BY file_name) l
+LEFT JOIN (SELECT source_file, count(*) AS n FROM debt_records GROUP BY 1) d ON d.source_file = l.file_name
+LEFT JOIN (SELECT source_file, count(*) AS n FROM income_forms GROUP BY 1) f ON f.source_file = l.file_name
+"""
+LATE_BATCHES_SQL = """
+WITH files AS (
+  SELECT file_name, min(batch) AS batch, min(landed_at) AS first_landed_at
+  FROM landed_files WHERE kind = 'debts' GROUP BY file_name
+)
+SELECT f.file_name, f.batch, f.first_landed_at, l.later_landed_at
+FROM files f
+JOIN LATERAL (SELECT min(g.first_landed_at) AS later_landed_at FROM files g WHERE g.batch > f.batch) l ON true
+WHERE f.first_landed_at > l.later_landed_at
+"""
+LATE_FORMS_SQL = _q("""
+SELECT v.person_id, v.period, v.department, v.source_file, m.landing_month,
+       CAST((year(strptime(m.landing_month, '%Y-%m')) * 12 + month(strptime(m.landing_month, '%Y-%m')))
+            - (year(v.period) * 12 + month(v.period)) AS INTEGER) AS months_late
+FROM valid_forms v
+JOIN (SELECT file_name, min(batch) AS landing_month FROM landed_files WHERE kind = 'forms' GROUP BY 1) m
+  ON m.file_name = v.source_file
+WHERE (year(strptime(m.landing_month, '%Y-%m')) * 12 + month(strptime(m.landing_month, '%Y-%m')))
+      - (year(v.period) * 12 + month(v.period)) >= 1
+""")
+CHECK_NOT_NULL_SQL = _q("""
+SELECT 'debt_facts' AS model, 'debt_id' AS column_name, count(*) FILTER (WHERE debt_id IS NULL) AS failures FROM facts
+UNION ALL SELECT 'debt_facts', 'person_id', count(*) FILTER (WHERE person_id IS NULL) FROM facts
+UNION ALL SELECT 'debt_facts', 'period', count(*) FILTER (WHERE period IS NULL) FROM facts
+UNION ALL SELECT 'person_month', 'person_id', count(*) FILTER (WHERE person_id IS NULL) FROM person_month
+UNION ALL SELECT 'person_month', 'capacity', count(*) FILTER (WHERE capacity IS NULL) FROM person_month
+UNION ALL SELECT 'settlement_summary', 'period', count(*) FILTER (WHERE period IS NULL) FROM summary
+UNION ALL SELECT 'settlement_summary', 'proposed_instalment_total',
+  count(*) FILTER (WHERE proposed_instalment_total IS NULL) FROM summary
+""")
+CHECK_UNIQUE_SQL = _q("""
+SELECT 'debt_facts' AS model, 'debt_id' AS column_name, debt_id AS value, count(*) AS occurrences
+FROM facts WHERE debt_id IS NOT NULL GROUP BY debt_id HAVING count(*) > 1
+UNION ALL
+SELECT 'person_month', 'person_id', person_id, count(*) FROM person_month
+WHERE person_id IS NOT NULL GROUP BY person_id HAVING count(*) > 1
+""")
+CHECK_ACCEPTED_VALUES_SQL = _q(f"""
+SELECT 'debt_facts' AS model, 'creditor_type' AS column_name, creditor_type AS value, count(*) AS rows
+FROM facts WHERE creditor_type NOT IN ({_CREDITOR_TYPES}) GROUP BY creditor_type
+UNION ALL
+SELECT 'person_month', 'band', band, count(*) FROM person_month
+WHERE band NOT IN ('0-20%', '20-40%', '40-60%', 'acima de 60%') GROUP BY band
+UNION ALL
+SELECT 'settlement_summary', 'department', department, count(*) FROM summary
+WHERE department NOT IN ('FINANCAS', 'SAUDE', 'EDUCACAO') GROUP BY department
+""")
+CHECK_RELATIONSHIPS_SQL = _q("""
+SELECT debt_id, person_id FROM facts f
+WHERE person_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM staged_forms s WHERE s.person_id = f.person_id)
+""")
+CHECK_ALLOCATION_BOUNDS_SQL = _q("""
+SELECT person_id, period FROM proposals GROUP BY person_id, period
+HAVING sum(allocated_instalment) > CAST(max(capacity) AS DOUBLE) + 0.01 OR sum(allocated_instalment) < 0
+""")
+CHECK_QUARANTINE_DISJOINT_SQL = _q("""
+SELECT f.debt_id FROM facts f JOIN debt_quarantine q ON f.debt_id = q.debt_id
+""")
+CONSERVATION_CHECK_SQL = _q("""
+SELECT *, staged = quarantined + admitted AND admitted = orphans + fact_debts AS balanced FROM (
+  SELECT (SELECT count(*) FROM staged_debts) AS staged, (SELECT count(*) FROM debt_quarantine) AS quarantined,
+         (SELECT count(*) FROM admitted) AS admitted, (SELECT count(*) FROM orphans) AS orphans,
+         (SELECT count(DISTINCT debt_id) FROM facts) AS fact_debts)
+""")
+MARKER_COUNT_SQL = """
+SELECT count(*) AS rows, count(*) FILTER (WHERE debt_id = 'REC-TIME-TRAVEL') AS marker_rows FROM debt_records
+"""
