@@ -22,11 +22,18 @@ from debtlens.policy import DEFAULT_POLICY, Policy
 class Layers:
     """Derived tables of one pair of raw forms and raw debts."""
 
-    def __init__(self, raw_forms: DataFrame, raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY):
+    def __init__(self, raw_forms: DataFrame | None, raw_debts: DataFrame | None, policy: Policy = DEFAULT_POLICY):
         self.raw_forms = raw_forms
         self.raw_debts = raw_debts
         self.policy = policy
 
+    @classmethod
+    def from_tables(cls, policy: Policy = DEFAULT_POLICY, **tables: DataFrame) -> Layers:
+        """Layers whose named tables (e.g. stored ``staged_debts``) are given rather than derived."""
+        out = cls(None, None, policy)
+        out.__dict__.update(tables)
+        return out
+
     @cached_property
     def staged_forms(self) -> DataFrame:
         return stage.stage_forms(self.raw_forms, self.policy)
@@ -54,7 +61,10 @@ class Layers:
     @cached_property
     def hot_persons(self) -> list:
         """Persons holding a hot share of the raw debt rows (a bounded list)."""
-        persons = self.raw_debts.select(clean_id("person_id").alias("person_id"))
+        if self.raw_debts is not None:
+            persons = self.raw_debts.select(clean_id("person_id").alias("person_id"))
+        else:
+            persons = self.staged_debts.select("person_id")
         return hot_values(persons, "person_id", self.policy)
 
     @cached_property

@@ -291,3 +291,55 @@ def conservation_check(spark: SparkSession, folder: str) -> DataFrame:
         F.col("admitted") == F.col("orphans") + F.col("fact_debts")
     )
     return out.withColumn("balanced", balanced)
+
+
+# Versioned storage and publishing -------------------------------------------------------
+
+
+def marker_count(spark: SparkSession, folder: str, marker: str = DEFAULT_POLICY.marker_debt_id) -> DataFrame:
+    """All raw debt rows, and those whose raw debt id equals ``marker`` exactly."""
+    from pyspark.sql import functions as F
+
+    return tables.raw_debts(spark, folder).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("debt_id") == F.lit(marker)).alias("marker_rows")
+    )
+
+
+def publish_raw(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the raw debts as the current raw debts table and read it back."""
+    from debtlens.session import workspace
+    from debtlens.sources.publish import publish_raw as publish_text
+
+    target = root or workspace(spark, "published")
+    return publish_text(spark, tables.raw_debts(spark, folder), target, "raw_debts")
+
+
+def materialize_layers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the eight derived tables and return (table_name, row_count)."""
+    from debtlens.plans import layers as layer_plan
+    from debtlens.session import workspace
+
+    target = root or workspace(spark, "layers")
+    written = layer_plan.materialize_layers(spark, tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), target)
+    return layer_plan.layer_counts(spark, written)
+
+
+def incremental_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement summary after folding the last debt round into the summary of the earlier rounds."""
+    from pyspark.sql import functions as F
+
+    from debtlens.plans import capture as cap
+    from debtlens.plans import incremental as inc
+    from debtlens.sources import files as src
+
+    landed = tables.landed_files(spark, folder)
+    rounds = cap.debt_rounds(landed)
+    round_of = src.file_batches(landed, "debts").select(F.col("file_name").alias("source_file"), F.col("batch").alias("__r"))
+    debts = tables.raw_debts(spark, folder).join(round_of, "source_file", "left")
+    forms = tables.raw_forms(spark, folder)
+    last = rounds[-1]
+    earlier = debts.filter(F.col("__r") != F.lit(last)).drop("__r")
+    new = debts.filter(F.col("__r") == F.lit(last)).drop("__r")
+    start = checkpointed(inc.full_state(earlier, forms))
+    no_forms = forms.limit(0)
+    return inc.state_summary(inc.fold_in(start, earlier, new, forms, no_forms))
