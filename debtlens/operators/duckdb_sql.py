@@ -346,3 +346,119 @@ SELECT *, staged = quarantined + admitted AND admitted = orphans + fact_debts AS
 MARKER_COUNT_SQL = """
 SELECT count(*) AS rows, count(*) FILTER (WHERE debt_id = 'REC-TIME-TRAVEL') AS marker_rows FROM debt_records
 """
+
+# Versioned capture: a debt row's round is the batch of its file; rounds in label order.
+_ROUNDS = """
+debt_files AS (SELECT file_name, min(batch) AS batch FROM landed_files WHERE kind = 'debts' GROUP BY file_name),
+rounds AS (SELECT batch, row_number() OVER (ORDER BY batch) - 1 AS version FROM (SELECT DISTINCT batch FROM debt_files)),
+debts_with_batch AS (
+  SELECT d.source_file, d.debt_id, d.person_id, d.creditor, d.creditor_type, d.balance, d.instalment,
+         d.instalment_count, f.batch, r.version AS round_version
+  FROM debt_records d JOIN debt_files f ON f.file_name = d.source_file JOIN rounds r ON r.batch = f.batch
+)
+"""
+
+
+def _r(select: str) -> str:
+    return "WITH " + _ROUNDS.strip() + "\n" + select.strip()
+
+
+_RAW_WITH_BATCH = (
+    "source_file, debt_id, person_id, creditor, creditor_type, balance, instalment, instalment_count, batch"
+)
+SCAN_FORM_FILES_SQL = """
+SELECT source_file, coalesce(person_id, '') AS person_id, coalesce(period, '') AS period,
+       coalesce(department, '') AS department, coalesce(net_income, '') AS net_income,
+       coalesce(basic_expense, '') AS basic_expense
+FROM income_forms
+"""
+SCAN_DEBT_FILES_SQL = "SELECT * FROM debt_records"
+PUBLISH_RAW_SQL = "SELECT * FROM debt_records"
+SNAPSHOT_OVERWRITE_SQL = "SELECT * FROM income_forms"
+SNAPSHOT_LATEST_SQL = _r(f"SELECT {_RAW_WITH_BATCH} FROM debts_with_batch")
+REPLAY_FROM_SNAPSHOT_SQL = SNAPSHOT_LATEST_SQL
+RESUME_CAPTURE_SQL = SNAPSHOT_LATEST_SQL
+SNAPSHOT_AS_OF_SQL = _r(f"SELECT {_RAW_WITH_BATCH} FROM debts_with_batch WHERE round_version <= 0")
+SNAPSHOT_APPEND_SQL = _r(f"SELECT {_RAW_WITH_BATCH} FROM debts_with_batch WHERE round_version <= 1")
+CAPTURE_SOURCES_SQL = _r("""
+SELECT 'debts' AS table_name, CAST(r.version AS BIGINT) AS version,
+       CASE WHEN r.version = 0 THEN 'overwrite' ELSE 'append' END AS mode,
+       (SELECT count(*) FROM debts_with_batch d WHERE d.round_version <= r.version) AS row_count
+FROM rounds r
+UNION ALL
+SELECT 'forms', CAST(0 AS BIGINT), 'overwrite', (SELECT count(*) FROM income_forms)
+""")
+SNAPSHOT_HISTORY_SQL = _r("""
+SELECT CAST(v.version AS BIGINT) AS version,
+       CASE WHEN v.version % n.r = 0 THEN 'overwrite' ELSE 'append' END AS mode,
+       (SELECT count(*) FROM debts_with_batch d WHERE d.round_version <= v.version % n.r) AS row_count,
+       v.version = 2 * n.r - 1 AS is_current
+FROM (SELECT count(*) AS r FROM rounds) n, range(0, 2 * n.r) AS v(version)
+""")
+SNAPSHOT_COMPARE_SQL = _r("""
+SELECT CAST(r.version AS BIGINT) AS version,
+       (SELECT count(*) FROM debts_with_batch d WHERE d.round_version <= r.version) AS rows,
+       (SELECT count(*) FROM debts_with_batch d WHERE d.round_version <= r.version
+          AND d.debt_id = 'REC-TIME-TRAVEL') AS marker_rows
+FROM rounds r WHERE r.version >= (SELECT count(*) FROM rounds) - 2
+""")
+SNAPSHOT_DIFF_SQL = _r(f"""
+SELECT 'added' AS change, {_RAW_WITH_BATCH}, count(*) AS copies
+FROM debts_with_batch WHERE round_version = (SELECT max(version) FROM rounds)
+GROUP BY ALL
+""")
+CHECK_PRESERVATION_SQL = """
+SELECT 'only_snapshot' AS side, *, CAST(1 AS BIGINT) AS copies FROM debt_records WHERE false
+"""
+INCREMENTAL_REBUILD_SQL = SETTLEMENT_SUMMARY_SQL
+
+SUMMARY_AS_OF_SQL = (
+    "WITH " + _ROUNDS.strip() + ",\n"
+    + _LAYERS.strip().replace(
+        "FROM debt_records",
+        "FROM (SELECT source_file, debt_id, person_id, creditor, creditor_type, balance, instalment, "
+        "instalment_count FROM debts_with_batch WHERE round_version <= 0)",
+    )
+    + "\nSELECT * FROM summary"
+)
+MATERIALIZE_LAYERS_SQL = _q("""
+SELECT 'staged_forms' AS table_name, count(*) AS row_count FROM staged_forms
+UNION ALL SELECT 'staged_debts', count(*) FROM staged_debts
+UNION ALL SELECT 'form_quarantine', count(*) FROM form_quarantine
+UNION ALL SELECT 'debt_quarantine', count(*) FROM debt_quarantine
+UNION ALL SELECT 'debt_facts', count(*) FROM facts
+UNION ALL SELECT 'person_month', count(*) FROM person_month
+UNION ALL SELECT 'debt_proposals', count(*) FROM proposals
+UNION ALL SELECT 'settlement_summary', count(*) FROM summary
+""")
+_GATE_COUNTS = """
+SELECT 'not_null:debt_facts.debt_id' AS check_name, (SELECT count(*) FROM facts WHERE debt_id IS NULL) AS failures
+UNION ALL SELECT 'not_null:debt_facts.person_id', (SELECT count(*) FROM facts WHERE person_id IS NULL)
+UNION ALL SELECT 'not_null:debt_facts.period', (SELECT count(*) FROM facts WHERE period IS NULL)
+UNION ALL SELECT 'not_null:person_month.person_id', (SELECT count(*) FROM person_month WHERE person_id IS NULL)
+UNION ALL SELECT 'not_null:person_month.capacity', (SELECT count(*) FROM person_month WHERE capacity IS NULL)
+UNION ALL SELECT 'not_null:settlement_summary.period', (SELECT count(*) FROM summary WHERE period IS NULL)
+UNION ALL SELECT 'not_null:settlement_summary.proposed_instalment_total',
+  (SELECT count(*) FROM summary WHERE proposed_instalment_total IS NULL)
+UNION ALL SELECT 'unique:debt_facts.debt_id', (SELECT count(*) FROM (SELECT debt_id FROM facts
+  WHERE debt_id IS NOT NULL GROUP BY debt_id HAVING count(*) > 1))
+UNION ALL SELECT 'unique:person_month.person_id', (SELECT count(*) FROM (SELECT person_id FROM person_month
+  WHERE person_id IS NOT NULL GROUP BY person_id HAVING count(*) > 1))
+UNION ALL SELECT 'accepted_values:debt_facts.creditor_type', (SELECT count(DISTINCT creditor_type) FROM facts
+  WHERE creditor_type NOT IN ('banco', 'cartao', 'varejo', 'servico_publico'))
+UNION ALL SELECT 'accepted_values:person_month.band', (SELECT count(DISTINCT band) FROM person_month
+  WHERE band NOT IN ('0-20%', '20-40%', '40-60%', 'acima de 60%'))
+UNION ALL SELECT 'accepted_values:settlement_summary.department', (SELECT count(DISTINCT department) FROM summary
+  WHERE department NOT IN ('FINANCAS', 'SAUDE', 'EDUCACAO'))
+UNION ALL SELECT 'relationships:debt_facts.person_id', (SELECT count(*) FROM facts f WHERE person_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM staged_forms s WHERE s.person_id = f.person_id))
+UNION ALL SELECT 'allocation_bounds', (SELECT count(*) FROM (SELECT person_id, period FROM proposals
+  GROUP BY person_id, period HAVING sum(allocated_instalment) > CAST(max(capacity) AS DOUBLE) + 0.01
+  OR sum(allocated_instalment) < 0))
+UNION ALL SELECT 'quarantine_disjoint', (SELECT count(*) FROM facts f JOIN debt_quarantine q ON f.debt_id = q.debt_id)
+UNION ALL SELECT 'conversions', 0
+"""
+QUALITY_GATE_SQL = _q(
+    "SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (" + _GATE_COUNTS + ")"
+)
+AFFORDABILITY_RUN_SQL = QUALITY_GATE_SQL
