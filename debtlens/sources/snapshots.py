@@ -34,6 +34,7 @@ COMMIT_SCHEMA = StructType(
         StructField("mode", StringType(), False),
         StructField("committed_at", StringType(), False),
         StructField("location", StringType(), False),
+        StructField("tag", StringType(), True),
     ]
 )
 
@@ -54,6 +55,7 @@ class Commit:
     mode: str
     committed_at: str
     location: str
+    tag: str | None = None
 
 
 class VersionError(LookupError):
@@ -76,13 +78,25 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.clock = clock
+        # The log as this writer last saw it; refreshed by ``refresh()``. With
+        # one writer per table, its own commits keep the copy current.
+        self._seen: list[Commit] | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another writer committed."""
+        self._seen = None
+
     def commits(self) -> list[Commit]:
         """Committed versions in order; the log holds one small row per version."""
+        if self._seen is None:
+            self._seen = self._read_log()
+        return list(self._seen)
+
+    def _read_log(self) -> list[Commit]:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
         except AnalysisException as err:
@@ -91,7 +105,7 @@ class VersionedTable:
             raise
         latest: dict[int, Commit] = {}
         for r in rows:
-            c = Commit(int(r["version"]), r["mode"], r["committed_at"], r["location"])
+            c = Commit(int(r["version"]), r["mode"], r["committed_at"], r["location"], r["tag"])
             if c.version not in latest or c.committed_at > latest[c.version].committed_at:
                 latest[c.version] = c
         return [latest[v] for v in sorted(latest)]
@@ -100,7 +114,12 @@ class VersionedTable:
         commits = self.commits()
         return commits[-1].version if commits else None
 
-    def _commit(self, df: DataFrame, mode: str) -> int:
+    def version_tagged(self, tag: str) -> int | None:
+        """The version committed with ``tag`` (e.g. a stream batch id), if any."""
+        found = [c.version for c in self.commits() if c.tag == tag]
+        return found[-1] if found else None
+
+    def _commit(self, df: DataFrame, mode: str, tag: str | None = None) -> int:
         commits = self.commits()
         version = commits[-1].version + 1 if commits else 0
         location = f"data/v{version:08d}-{uuid.uuid4().hex[:12]}"
@@ -110,19 +129,20 @@ class VersionedTable:
         except Exception:
             remove_own_folder(self.spark, path)
             raise
-        row = [(version, mode, iso_utc(self.clock()), location)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        row = (version, mode, iso_utc(self.clock()), location, tag)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        self._seen = [*commits, Commit(*row)]
         return version
 
-    def overwrite(self, df: DataFrame) -> int:
+    def overwrite(self, df: DataFrame, tag: str | None = None) -> int:
         """Commit a version holding only ``df``'s rows; earlier versions stay readable."""
-        return self._commit(df, "overwrite")
+        return self._commit(df, "overwrite", tag)
 
-    def append(self, df: DataFrame) -> int:
+    def append(self, df: DataFrame, tag: str | None = None) -> int:
         """Commit a version holding the previous version's rows plus ``df``'s, without deduplication."""
         if not self.commits():
-            return self._commit(df, "overwrite")
-        return self._commit(df, "append")
+            return self._commit(df, "overwrite", tag)
+        return self._commit(df, "append", tag)
 
     def _chain(self, version: int | None, commits: list[Commit]) -> list[Commit]:
         if not commits:
