@@ -7,6 +7,7 @@ facts -> person-month -> proposals -> summary. Nothing runs until an action.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -89,6 +90,20 @@ class Layers:
     def settlement_summary(self) -> DataFrame:
         return fx.settlement_summary(self.debt_proposals)
 
+    def materialized(self, names: tuple[str, ...], store: Callable[[str, DataFrame], DataFrame]) -> Layers:
+        """A copy whose tables ``names`` are stored, in the order given, by ``store(name, df)``.
+
+        Each table is built from the already stored tables before it, so a
+        table is computed once and later ones read it back instead of
+        recomputing their inputs from the raw rows.
+        """
+        out = Layers(self.raw_forms, self.raw_debts, self.policy)
+        if "hot_persons" in self.__dict__:
+            out.__dict__["hot_persons"] = self.hot_persons
+        for name in names:
+            out.__dict__[name] = store(name, getattr(out, name))
+        return out
+
     def report(self, day: str | None = None) -> DataFrame:
         return fx.monthly_report(self.settlement_summary, day or self.policy.report_day)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from debtlens.functions.normalize import clean_id
 from debtlens.operators.facts import PERSON_MONTH_KEYS, as_date
-from debtlens.operators.stage import debt_rules, first_reason
+from debtlens.operators.stage import admitted_rule, debt_rules, first_reason
 from debtlens.policy import DEFAULT_POLICY, Policy
 
 BIG_MONEY = "decimal(38,2)"
@@ -133,8 +133,7 @@ def batch_quality_profile(staged_debts: DataFrame, policy: Policy = DEFAULT_POLI
     """Per debt file: rows received, admitted, and quarantined by reason, in one pass."""
     rules = debt_rules(policy)
     reason = first_reason(rules)
-    admitted = F.col("is_valid") & (F.col("id_occurrences") == 1)
-    tagged = staged_debts.select("source_file", F.when(admitted, F.lit(None)).otherwise(reason).alias("reason"))
+    tagged = staged_debts.select("source_file", F.when(admitted_rule(), F.lit(None)).otherwise(reason).alias("reason"))
     return tagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("reason").isNull()).alias("admitted"),

@@ -140,10 +140,24 @@ def valid_forms(staged_forms: DataFrame) -> DataFrame:
     return staged_forms.filter(F.col("is_valid")).select(*STAGED_FORM_COLUMNS)
 
 
+def admitted_rule() -> Column:
+    """Valid and the only row of its id.
+
+    Written as one expression over both the row's flag and the id count, so
+    the optimiser keeps it above the id-count join instead of pushing the
+    flag below it, where the money parsers would run a second time.
+    """
+    return F.coalesce(F.col("is_valid") & (F.col("id_occurrences") == 1), F.lit(False))
+
+
+def quarantined_rule() -> Column:
+    """Invalid, or one of several rows of its id (see ``admitted_rule``)."""
+    return F.coalesce(~F.col("is_valid") | (F.col("id_occurrences") > 1), F.lit(True))
+
+
 def admit_debts(staged_debts: DataFrame) -> DataFrame:
     """Valid debts whose cleaned id occurs exactly once."""
-    admitted = F.col("is_valid") & (F.col("id_occurrences") == 1)
-    return staged_debts.filter(admitted).select(*STAGED_DEBT_COLUMNS)
+    return staged_debts.filter(admitted_rule()).select(*STAGED_DEBT_COLUMNS)
 
 
 def quarantine_forms(staged_forms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -153,5 +167,4 @@ def quarantine_forms(staged_forms: DataFrame, policy: Policy = DEFAULT_POLICY) -
 
 def quarantine_debts(staged_debts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every invalid debt and every copy of a repeated id, with the first failing reason."""
-    rejected = ~F.col("is_valid") | (F.col("id_occurrences") > 1)
-    return staged_debts.filter(rejected).withColumn("reason", first_reason(debt_rules(policy)))
+    return staged_debts.filter(quarantined_rule()).withColumn("reason", first_reason(debt_rules(policy)))

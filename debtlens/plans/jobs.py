@@ -15,9 +15,20 @@ from debtlens.policy import DEFAULT_POLICY, Policy
 from debtlens.sources import tables
 
 
+_LAYERS: dict[tuple[int, str, Policy], Layers] = {}
+
+
 def layers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> Layers:
-    """The derived tables over the raw forms and debts of ``folder``."""
-    return Layers(tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), policy)
+    """The derived tables over the raw forms and debts of ``folder``.
+
+    The plan objects are reused within a session, so the bounded hot-key lists
+    are found once per folder. They only steer salting, so a stale list can
+    slow a join but never change a result.
+    """
+    key = (id(spark), folder, policy)
+    if key not in _LAYERS:
+        _LAYERS[key] = Layers(tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), policy)
+    return _LAYERS[key]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -245,7 +256,11 @@ GATE_TABLES = (
 
 def gate_tables(lay: Layers) -> dict[str, DataFrame]:
     """The tables the sixteen checks read, each computed once and checkpointed."""
-    return {n: checkpointed(lay.table(n)) for n in GATE_TABLES}
+    stored = lay.materialized(
+        ("staged_forms", "staged_debts", "debt_quarantine", "debt_facts", "person_month", "debt_proposals", "settlement_summary"),
+        lambda _, df: checkpointed(df),
+    )
+    return {n: stored.table(n) for n in GATE_TABLES}
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,12 +290,12 @@ def conservation_check(spark: SparkSession, folder: str) -> DataFrame:
 
     lay = layers(spark, folder)
     staged = checkpointed(lay.staged_debts)
-    admitted_rule = F.col("is_valid") & (F.col("id_occurrences") == 1)
-    rejected_rule = ~F.col("is_valid") | (F.col("id_occurrences") > 1)
+    from debtlens.operators.stage import admitted_rule, quarantined_rule
+
     counts = staged.agg(
         F.count(F.lit(1)).alias("staged"),
-        F.count_if(rejected_rule).alias("quarantined"),
-        F.count_if(admitted_rule).alias("admitted"),
+        F.count_if(quarantined_rule()).alias("quarantined"),
+        F.count_if(admitted_rule()).alias("admitted"),
     )
     relaid = Layers(lay.raw_forms, lay.raw_debts, lay.policy)
     relaid.__dict__["staged_debts"] = staged
