@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 
 from debtlens.operators.facts import SUMMARY_KEYS
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (HLL, 2^14 buckets): about 0.8% relative
+# standard error on large groups; small groups are kept as exact coupon lists.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile sketch: rank error is at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def people_sketches(proposals: DataFrame) -> DataFrame:
+    """A mergeable distinct-people sketch per summary group (fixed size per group)."""
+    return proposals.groupBy(*SUMMARY_KEYS).agg(F.hll_sketch_agg("person_id", DISTINCT_LG_K).alias("sketch"))
+
+
 def approx_people_per_group(proposals: DataFrame) -> DataFrame:
-    """Estimated distinct people per summary group, within about 1% (one standard deviation)."""
-    return proposals.groupBy(*SUMMARY_KEYS).agg(
-        F.approx_count_distinct("person_id", DISTINCT_RSD).cast("double").alias("people_estimate")
+    """Estimated distinct people per summary group.
+
+    Sketches merge, so per-partition or per-round sketches can be combined
+    with ``hll_union_agg`` without revisiting the rows.
+    """
+    return people_sketches(proposals).select(
+        *SUMMARY_KEYS, F.hll_sketch_estimate("sketch").cast("double").alias("people_estimate")
     )
 
 
