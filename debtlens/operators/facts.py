@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.functions.indicators import (
@@ -95,15 +95,41 @@ def debt_proposals(
     person-month row and drop out.
     """
     indicators = months.select(*PERSON_MONTH_KEYS, "total_debt", "capacity", "commitment_pct", "band")
-    with_keys = facts.filter(F.col("department").isNotNull())
+    # The inner equi-join on department drops NULL departments by itself.
     joined = salted_join(
-        with_keys, indicators, list(PERSON_MONTH_KEYS), hot_persons, how="inner", policy=policy, hot_on="person_id"
+        facts, indicators, list(PERSON_MONTH_KEYS), hot_persons, how="inner", policy=policy, hot_on="person_id"
     )
     return joined.withColumn(
         "allocated_instalment", allocate_proposal(F.col("capacity"), F.col("total_debt"), F.col("balance"))
     )
 
 
+def debt_proposals_by_window(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Same rows and values as ``debt_proposals``, computed in one pass over the facts.
+
+    The person-month totals come from a window over the person-month keys
+    instead of an aggregate joined back, so the facts are computed and
+    shuffled once. Use it when no person is hot: every window group is then
+    smaller than the hot threshold, so buffering a group is bounded.
+    """
+    w = Window.partitionBy(*PERSON_MONTH_KEYS)
+    totals = facts.filter(F.col("department").isNotNull()).select(
+        *FACT_COLUMNS,
+        F.max("net_income").over(w).alias("__income"),
+        F.max("basic_expense").over(w).alias("__expense"),
+        F.sum("balance").over(w).alias("total_debt"),
+        F.sum("instalment").over(w).alias("__current"),
+    )
+    pct = commitment_pct(F.col("__current"), F.col("__income"))
+    capacity = payment_capacity(F.col("__income"), F.col("__expense"), policy)
+    with_indicators = totals.select(
+        *FACT_COLUMNS, "total_debt", capacity.alias("capacity"), pct.alias("commitment_pct"), commitment_band(pct, policy).alias("band")
+    )
+    return with_indicators.withColumn(
+        "allocated_instalment", allocate_proposal(F.col("capacity"), F.col("total_debt"), F.col("balance"))
+    )
+
+
 def settlement_summary(proposals: DataFrame) -> DataFrame:
     """People, debt, current and proposed instalments and mean commitment per
     period, department, band and creditor type.

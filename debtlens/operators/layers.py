@@ -27,12 +27,14 @@ class Layers:
         self.raw_forms = raw_forms
         self.raw_debts = raw_debts
         self.policy = policy
+        self._given: set[str] = set()
 
     @classmethod
     def from_tables(cls, policy: Policy = DEFAULT_POLICY, **tables: DataFrame) -> Layers:
         """Layers whose named tables (e.g. stored ``staged_debts``) are given rather than derived."""
         out = cls(None, None, policy)
         out.__dict__.update(tables)
+        out._given.update(tables)
         return out
 
     @cached_property
@@ -84,7 +86,19 @@ class Layers:
 
     @cached_property
     def debt_proposals(self) -> DataFrame:
-        return fx.debt_proposals(self.debt_facts, self.person_month, self.hot_persons, self.policy)
+        """Facts with their person-month indicators and allocation.
+
+        Without hot persons every person-month group is bounded, so a window
+        computes it in one pass over the facts; with hot persons the
+        aggregate is joined back with salting instead.
+        """
+        if self.hot_persons or "person_month" in self.__dict__ and self._stored("person_month"):
+            return fx.debt_proposals(self.debt_facts, self.person_month, self.hot_persons, self.policy)
+        return fx.debt_proposals_by_window(self.debt_facts, self.policy)
+
+    def _stored(self, name: str) -> bool:
+        """Whether ``name`` was given or stored rather than derived here."""
+        return name in self._given
 
     @cached_property
     def settlement_summary(self) -> DataFrame:
@@ -102,6 +116,7 @@ class Layers:
             out.__dict__["hot_persons"] = self.hot_persons
         for name in names:
             out.__dict__[name] = store(name, getattr(out, name))
+            out._given.add(name)
         return out
 
     def report(self, day: str | None = None) -> DataFrame:
@@ -112,5 +127,3 @@ class Layers:
         return getattr(self, name)
 
 
-def persons_with_rows(df: DataFrame) -> DataFrame:
-    return df.select("person_id").filter(F.col("person_id").isNotNull()).distinct()
