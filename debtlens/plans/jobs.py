@@ -288,19 +288,16 @@ def conservation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Staged = quarantined + admitted, and admitted = orphans + distinct fact debts."""
     from pyspark.sql import functions as F
 
-    lay = layers(spark, folder)
-    staged = checkpointed(lay.staged_debts)
     from debtlens.operators.stage import admitted_rule, quarantined_rule
 
-    counts = staged.agg(
+    lay = layers(spark, folder).materialized(("staged_debts",), lambda _, df: checkpointed(df))
+    counts = lay.staged_debts.agg(
         F.count(F.lit(1)).alias("staged"),
         F.count_if(quarantined_rule()).alias("quarantined"),
         F.count_if(admitted_rule()).alias("admitted"),
     )
-    relaid = Layers(lay.raw_forms, lay.raw_debts, lay.policy)
-    relaid.__dict__["staged_debts"] = staged
-    orphans = relaid.orphan_debts.agg(F.count(F.lit(1))).scalar()
-    fact_debts = relaid.debt_facts.agg(F.count_distinct("debt_id")).scalar()
+    orphans = lay.orphan_debts.agg(F.count(F.lit(1))).scalar()
+    fact_debts = lay.debt_facts.agg(F.count_distinct("debt_id")).scalar()
     out = counts.select("staged", "quarantined", "admitted", orphans.alias("orphans"), fact_debts.alias("fact_debts"))
     balanced = (F.col("staged") == F.col("quarantined") + F.col("admitted")) & (
         F.col("admitted") == F.col("orphans") + F.col("fact_debts")
