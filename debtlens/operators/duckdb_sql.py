@@ -462,3 +462,10 @@ QUALITY_GATE_SQL = _q(
     "SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (" + _GATE_COUNTS + ")"
 )
 AFFORDABILITY_RUN_SQL = QUALITY_GATE_SQL
+BAND_TRANSITIONS_SQL = _q("""
+SELECT period, department, previous_band, band, count(*) AS people FROM (
+  SELECT period, department, band,
+         lag(band) OVER (PARTITION BY person_id, department ORDER BY period) AS previous_band
+  FROM person_month)
+GROUP BY period, department, previous_band, band
+""")

@@ -233,3 +233,16 @@ def late_forms(valid_forms: DataFrame, landed: DataFrame) -> DataFrame:
         .filter(F.col("months_late") >= 1)
         .select("person_id", "period", "department", "source_file", "landing_month", "months_late")
     )
+
+
+def band_transitions(person_month: DataFrame) -> DataFrame:
+    """People moving between commitment bands from their previous reported month.
+
+    For each person and department, a month's band is compared with the band of
+    the same person's latest earlier month (NULL for their first month). The
+    window runs per person and department, whose size is the number of months
+    a person reports, so no group grows with the data.
+    """
+    previous = F.lag("band").over(Window.partitionBy("person_id", "department").orderBy("period"))
+    moves = person_month.select("period", "department", previous.alias("previous_band"), "band")
+    return moves.groupBy("period", "department", "previous_band", "band").agg(F.count(F.lit(1)).alias("people"))

@@ -355,3 +355,7 @@ def incremental_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     start = checkpointed(inc.full_state(earlier, forms))
     no_forms = forms.limit(0)
     return inc.state_summary(inc.fold_in(start, earlier, new, forms, no_forms))
+
+
+def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.band_transitions(layers(spark, folder).person_month)

@@ -51,6 +51,7 @@ CASES = {
     "check_allocation_bounds": (jobs.check_allocation_bounds, sql.CHECK_ALLOCATION_BOUNDS_SQL),
     "check_quarantine_disjoint": (jobs.check_quarantine_disjoint, sql.CHECK_QUARANTINE_DISJOINT_SQL),
     "conservation_check": (jobs.conservation_check, sql.CONSERVATION_CHECK_SQL),
+    "band_transitions": (jobs.band_transitions, sql.BAND_TRANSITIONS_SQL),
 }
 
 
