@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from debtlens.functions.normalize import clean_id
 from debtlens.operators import facts as fx
 from debtlens.operators import stage
-from debtlens.operators.skew import hot_values
+from debtlens.operators.skew import hot_values, hot_values_by_column
 from debtlens.policy import DEFAULT_POLICY, Policy
 
 
@@ -41,9 +41,17 @@ class Layers:
     def staged_forms(self) -> DataFrame:
         return stage.stage_forms(self.raw_forms, self.policy)
 
+    @cached_property
+    def hot_keys(self) -> dict[str, list]:
+        """Hot cleaned debt ids and persons of the raw debts, found in one scan (bounded lists)."""
+        ids = self.raw_debts.select(
+            clean_id("debt_id").alias("debt_id"), clean_id("person_id").alias("person_id")
+        )
+        return hot_values_by_column(ids, ["debt_id", "person_id"], self.policy)
+
     @cached_property
     def staged_debts(self) -> DataFrame:
-        return stage.stage_debts(self.raw_debts, self.policy)
+        return stage.stage_debts(self.raw_debts, self.policy, self.hot_keys["debt_id"])
 
     @cached_property
     def valid_forms(self) -> DataFrame:
@@ -65,10 +73,8 @@ class Layers:
     def hot_persons(self) -> list:
         """Persons holding a hot share of the raw debt rows (a bounded list)."""
         if self.raw_debts is not None:
-            persons = self.raw_debts.select(clean_id("person_id").alias("person_id"))
-        else:
-            persons = self.staged_debts.select("person_id")
-        return hot_values(persons, "person_id", self.policy)
+            return self.hot_keys["person_id"]
+        return hot_values(self.staged_debts.select("person_id"), "person_id", self.policy)
 
     @cached_property
     def debt_facts(self) -> DataFrame:

@@ -38,6 +38,30 @@ def hot_values(df: DataFrame, key: str, policy: Policy = DEFAULT_POLICY) -> list
     return [r[0] for r in counts.filter(F.col("rows") >= threshold).select(key).limit(bound).collect()]
 
 
+def hot_values_by_column(df: DataFrame, keys: Sequence[str], policy: Policy = DEFAULT_POLICY) -> dict[str, list]:
+    """``hot_values`` for several key columns of ``df`` in one scan.
+
+    One grouping-sets aggregation counts every key column at once (each row is
+    expanded once per column, then pre-aggregated on the map side), so the
+    table is read once whatever the number of keys.
+    """
+    counted = df.select(*keys).groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("gid")
+    )
+    total = df.agg(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(total * F.lit(policy.hot_key_share), F.lit(policy.hot_key_min_rows))
+    bound = len(keys) * (int(1 / policy.hot_key_share) + 1)
+    rows = counted.filter(F.col("rows") >= threshold).limit(bound).collect()
+    # grouping_id has one bit per key, set for the keys a row is not grouped by.
+    full = (1 << len(keys)) - 1
+    out: dict[str, list] = {k: [] for k in keys}
+    for r in rows:
+        for i, k in enumerate(keys):
+            if r["gid"] == full ^ (1 << (len(keys) - 1 - i)):
+                out[k].append(r[k])
+    return out
+
+
 def _is_hot(c: Column, hot: Sequence) -> Column:
     values = [v for v in hot if v is not None]
     flag = c.isin(values) if values else F.lit(False)
