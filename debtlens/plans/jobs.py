@@ -256,8 +256,10 @@ GATE_TABLES = (
 
 def gate_tables(lay: Layers) -> dict[str, DataFrame]:
     """The tables the sixteen checks read, each computed once and checkpointed."""
+    # Checkpoint the tables that are costly to rebuild and read by several
+    # checks; quarantine and summary are cheap to derive from them again.
     stored = lay.materialized(
-        ("staged_forms", "staged_debts", "debt_quarantine", "debt_facts", "person_month", "debt_proposals", "settlement_summary"),
+        ("staged_debts", "debt_facts", "person_month", "debt_proposals"),
         lambda _, df: checkpointed(df),
     )
     return {n: stored.table(n) for n in GATE_TABLES}
