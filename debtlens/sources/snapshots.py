@@ -71,6 +71,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+# The commit log of each table as this process last saw it, shared by every
+# handle on the same table. With one writer per table, that writer's own
+# commits keep it current; ``refresh`` forgets it after an outside commit.
+_LOGS: dict[str, list[Commit]] = {}
+
+
 class VersionedTable:
     """A table whose every overwrite or append is a new, readable version."""
 
@@ -78,23 +84,20 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.clock = clock
-        # The log as this writer last saw it; refreshed by ``refresh()``. With
-        # one writer per table, its own commits keep the copy current.
-        self._seen: list[Commit] | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
     def refresh(self) -> None:
-        """Forget the cached log, e.g. after another writer committed."""
-        self._seen = None
+        """Forget the cached log, e.g. after another process committed."""
+        _LOGS.pop(self.root, None)
 
     def commits(self) -> list[Commit]:
         """Committed versions in order; the log holds one small row per version."""
-        if self._seen is None:
-            self._seen = self._read_log()
-        return list(self._seen)
+        if self.root not in _LOGS:
+            _LOGS[self.root] = self._read_log()
+        return list(_LOGS[self.root])
 
     def _read_log(self) -> list[Commit]:
         try:
@@ -131,7 +134,7 @@ class VersionedTable:
             raise
         row = (version, mode, iso_utc(self.clock()), location, tag)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        self._seen = [*commits, Commit(*row)]
+        _LOGS[self.root] = [*commits, Commit(*row)]
         return version
 
     def overwrite(self, df: DataFrame, tag: str | None = None) -> int:
