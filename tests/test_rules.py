@@ -16,6 +16,7 @@ def _layers(spark, forms, debts, policy=Policy()):
     return Layers(spark.createDataFrame(forms, RAW_FORMS_SCHEMA), spark.createDataFrame(debts, RAW_DEBTS_SCHEMA), policy)
 
 
+# Made-up form lines and debt objects for these tests, with one defect each.
 FORMS = [
     ("f.csv", "P1", "2026-08-01", "Finanças", "R$ 5.000,00", "1.000,00"),
     ("f.csv", "P2", "01/08/2026", " saude ", "3000.00", "2000,00"),
