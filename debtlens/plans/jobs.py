@@ -15,7 +15,7 @@ from debtlens.policy import DEFAULT_POLICY, Policy
 from debtlens.sources import tables
 
 
-_LAYERS: dict[tuple[int, str, Policy], Layers] = {}
+_LAYERS: dict[tuple[int, str, str, Policy], Layers] = {}
 
 
 def layers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> Layers:
@@ -25,7 +25,7 @@ def layers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) ->
     are found once per folder. They only steer salting, so a stale list can
     slow a join but never change a result.
     """
-    key = (id(spark), folder, policy)
+    key = (id(spark), spark.sparkContext.applicationId, folder, policy)
     if key not in _LAYERS:
         _LAYERS[key] = Layers(tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), policy)
     return _LAYERS[key]
