@@ -11,7 +11,6 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from debtlens.functions.normalize import clean_id
 from debtlens.operators import facts as fx
@@ -29,14 +28,6 @@ class Layers:
         self.policy = policy
         self._given: set[str] = set()
 
-    @classmethod
-    def from_tables(cls, policy: Policy = DEFAULT_POLICY, **tables: DataFrame) -> Layers:
-        """Layers whose named tables (e.g. stored ``staged_debts``) are given rather than derived."""
-        out = cls(None, None, policy)
-        out.__dict__.update(tables)
-        out._given.update(tables)
-        return out
-
     @cached_property
     def staged_forms(self) -> DataFrame:
         return stage.stage_forms(self.raw_forms, self.policy)
@@ -98,7 +89,7 @@ class Layers:
         computes it in one pass over the facts; with hot persons the
         aggregate is joined back with salting instead.
         """
-        if self.hot_persons or "person_month" in self.__dict__ and self._stored("person_month"):
+        if self.hot_persons or self._stored("person_month"):
             return fx.debt_proposals(self.debt_facts, self.person_month, self.hot_persons, self.policy)
         return fx.debt_proposals_by_window(self.debt_facts, self.policy)
 
@@ -118,8 +109,9 @@ class Layers:
         recomputing their inputs from the raw rows.
         """
         out = Layers(self.raw_forms, self.raw_debts, self.policy)
-        if "hot_persons" in self.__dict__:
-            out.__dict__["hot_persons"] = self.hot_persons
+        for known in ("hot_keys", "hot_persons"):
+            if known in self.__dict__:
+                out.__dict__[known] = self.__dict__[known]
         for name in names:
             out.__dict__[name] = store(name, getattr(out, name))
             out._given.add(name)
