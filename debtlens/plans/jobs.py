@@ -354,9 +354,10 @@ def incremental_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     last = rounds[-1]
     earlier = debts.filter(F.col("__r") != F.lit(last)).drop("__r")
     new = debts.filter(F.col("__r") == F.lit(last)).drop("__r")
-    start = checkpointed(inc.full_state(earlier, forms))
+    before = Layers(forms, earlier)
+    start = checkpointed(inc.layers_state(before))
     no_forms = forms.limit(0)
-    return inc.state_summary(inc.fold_in(start, earlier, new, forms, no_forms))
+    return inc.state_summary(inc.fold_in(start, earlier, new, forms, no_forms, hot_persons=before.hot_persons))
 
 
 def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
