@@ -469,3 +469,18 @@ SELECT period, department, previous_band, band, count(*) AS people FROM (
   FROM person_month)
 GROUP BY period, department, previous_band, band
 """)
+CREDITOR_MONTH_TREND_SQL = _q("""
+SELECT *, CAST(total_balance AS DOUBLE) / CAST(sum(total_balance) OVER (PARTITION BY period) AS DOUBLE)
+            AS balance_share
+FROM (SELECT period, creditor, count(*) AS debts, count(DISTINCT person_id) AS people,
+             CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance,
+             CAST(sum(instalment) AS DECIMAL(28,2)) AS total_instalment
+      FROM facts GROUP BY period, creditor)
+""")
+QUARANTINE_BY_ROUND_SQL = _q("""
+SELECT r.batch, q.creditor, q.reason, count(*) AS rows
+FROM debt_quarantine q
+LEFT JOIN (SELECT file_name, min(batch) AS batch FROM landed_files WHERE kind = 'debts' GROUP BY 1) r
+  ON r.file_name = q.source_file
+GROUP BY r.batch, q.creditor, q.reason
+""")

@@ -246,3 +246,34 @@ def band_transitions(person_month: DataFrame) -> DataFrame:
     previous = F.lag("band").over(Window.partitionBy("person_id", "department").orderBy("period"))
     moves = person_month.select("period", "department", previous.alias("previous_band"), "band")
     return moves.groupBy("period", "department", "previous_band", "band").agg(F.count(F.lit(1)).alias("people"))
+
+
+def creditor_month_trend(facts: DataFrame) -> DataFrame:
+    """Per month and creditor: fact debts, debtors, balances and the creditor's share of the month's debt.
+
+    Follows the dominant creditor's weight over time. The share window runs
+    over the aggregated rows of one month, never over raw rows.
+    """
+    monthly = facts.groupBy("period", "creditor").agg(
+        F.count(F.lit(1)).alias("debts"),
+        F.count_distinct("person_id").alias("people"),
+        F.sum("balance").alias("total_balance"),
+        F.sum("instalment").alias("total_instalment"),
+    )
+    month_total = F.sum("total_balance").over(Window.partitionBy("period"))
+    share = F.try_divide(F.col("total_balance").cast("double"), month_total.cast("double"))
+    return monthly.withColumn("balance_share", share)
+
+
+def quarantine_by_round(debt_quarantine: DataFrame, landed: DataFrame) -> DataFrame:
+    """Quarantined debt rows per delivery round, creditor and reason, to send each creditor its rejects."""
+    rounds = (
+        landed.filter(F.col("kind") == "debts")
+        .groupBy(F.col("file_name").alias("source_file"))
+        .agg(F.min("batch").alias("batch"))
+    )
+    return (
+        debt_quarantine.join(rounds, "source_file", "left")
+        .groupBy("batch", "creditor", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

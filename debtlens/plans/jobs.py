@@ -362,3 +362,11 @@ def incremental_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.band_transitions(layers(spark, folder).person_month)
+
+
+def creditor_month_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.creditor_month_trend(layers(spark, folder).debt_facts)
+
+
+def quarantine_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.quarantine_by_round(layers(spark, folder).debt_quarantine, tables.landed_files(spark, folder))

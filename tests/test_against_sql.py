@@ -52,6 +52,8 @@ CASES = {
     "check_quarantine_disjoint": (jobs.check_quarantine_disjoint, sql.CHECK_QUARANTINE_DISJOINT_SQL),
     "conservation_check": (jobs.conservation_check, sql.CONSERVATION_CHECK_SQL),
     "band_transitions": (jobs.band_transitions, sql.BAND_TRANSITIONS_SQL),
+    "creditor_month_trend": (jobs.creditor_month_trend, sql.CREDITOR_MONTH_TREND_SQL),
+    "quarantine_by_round": (jobs.quarantine_by_round, sql.QUARANTINE_BY_ROUND_SQL),
 }
 
 
