@@ -74,7 +74,7 @@ class Layers:
     @cached_property
     def orphan_debts(self) -> DataFrame:
         """Admitted debts whose person has no valid form: in neither facts nor quarantine."""
-        persons = self.valid_forms.select("person_id")
+        persons = self.valid_forms.select("person_id").distinct()
         return self.admitted_debts.join(persons, on="person_id", how="left_anti").select(*stage.STAGED_DEBT_COLUMNS)
 
     @cached_property
