@@ -484,3 +484,12 @@ LEFT JOIN (SELECT file_name, min(batch) AS batch FROM landed_files WHERE kind =
   ON r.file_name = q.source_file
 GROUP BY r.batch, q.creditor, q.reason
 """)
+PERSON_HISTORY_SQL = _q("""
+SELECT person_id, department, period, band, commitment_pct, previous_period, previous_band,
+       CASE WHEN previous_band IS NULL THEN 'new' WHEN rnk > prev_rnk THEN 'up' WHEN rnk < prev_rnk THEN 'down'
+            ELSE 'same' END AS band_change
+FROM (SELECT *, lag(period) OVER w AS previous_period, lag(band) OVER w AS previous_band,
+             lag(rnk) OVER w AS prev_rnk
+      FROM (SELECT *, list_position(['0-20%', '20-40%', '40-60%', 'acima de 60%'], band) AS rnk FROM person_month)
+      WINDOW w AS (PARTITION BY person_id, department ORDER BY period))
+""")

@@ -277,3 +277,32 @@ def quarantine_by_round(debt_quarantine: DataFrame, landed: DataFrame) -> DataFr
         .groupBy("batch", "creditor", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def person_history(person_month: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each person-month with the person's previous month in the same department and the band move.
+
+    band_change is 'new' for a person's first month there, else 'up', 'down' or
+    'same' by band order (higher is more committed). The window runs per person
+    and department, so its size is the number of months a person reports.
+    """
+    w = Window.partitionBy("person_id", "department").orderBy("period")
+    order = F.array(*(F.lit(b) for b in policy.band_labels))
+    rank = F.array_position(order, F.col("band"))
+    prev_rank = F.lag(rank).over(w)
+    change = (
+        F.when(prev_rank.isNull(), F.lit("new"))
+        .when(rank > prev_rank, F.lit("up"))
+        .when(rank < prev_rank, F.lit("down"))
+        .otherwise(F.lit("same"))
+    )
+    return person_month.select(
+        "person_id",
+        "department",
+        "period",
+        "band",
+        "commitment_pct",
+        F.lag("period").over(w).alias("previous_period"),
+        F.lag("band").over(w).alias("previous_band"),
+        change.alias("band_change"),
+    )

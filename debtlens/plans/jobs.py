@@ -370,3 +370,7 @@ def creditor_month_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_by_round(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.quarantine_by_round(layers(spark, folder).debt_quarantine, tables.landed_files(spark, folder))
+
+
+def person_history(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.person_history(layers(spark, folder).person_month)

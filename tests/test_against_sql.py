@@ -54,6 +54,7 @@ CASES = {
     "band_transitions": (jobs.band_transitions, sql.BAND_TRANSITIONS_SQL),
     "creditor_month_trend": (jobs.creditor_month_trend, sql.CREDITOR_MONTH_TREND_SQL),
     "quarantine_by_round": (jobs.quarantine_by_round, sql.QUARANTINE_BY_ROUND_SQL),
+    "person_history": (jobs.person_history, sql.PERSON_HISTORY_SQL),
 }
 
 
