@@ -35,6 +35,7 @@ COMMIT_SCHEMA = StructType(
         StructField("committed_at", StringType(), False),
         StructField("location", StringType(), False),
         StructField("tag", StringType(), True),
+        StructField("rows", LongType(), True),
     ]
 )
 
@@ -56,6 +57,7 @@ class Commit:
     committed_at: str
     location: str
     tag: str | None = None
+    rows: int | None = None
 
 
 class VersionError(LookupError):
@@ -108,7 +110,7 @@ class VersionedTable:
             raise
         latest: dict[int, Commit] = {}
         for r in rows:
-            c = Commit(int(r["version"]), r["mode"], r["committed_at"], r["location"], r["tag"])
+            c = Commit(int(r["version"]), r["mode"], r["committed_at"], r["location"], r["tag"], r["rows"])
             if c.version not in latest or c.committed_at > latest[c.version].committed_at:
                 latest[c.version] = c
         return [latest[v] for v in sorted(latest)]
@@ -132,7 +134,9 @@ class VersionedTable:
         except Exception:
             remove_own_folder(self.spark, path)
             raise
-        row = (version, mode, iso_utc(self.clock()), location, tag)
+        # Rows added by this version, from the Parquet footers (no data is read).
+        added = self.spark.read.parquet(path).count()
+        row = (version, mode, iso_utc(self.clock()), location, tag, added)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
         _LOGS[self.root] = [*commits, Commit(*row)]
         return version
@@ -169,37 +173,19 @@ class VersionedTable:
     def history(self) -> DataFrame:
         """One row per version: version, mode, committed_at, row_count, is_current.
 
-        Rows per version folder are counted from Parquet metadata in one job;
-        the running total per version is then a window over the (small) version list.
+        Each commit row records how many rows its version added, so the history
+        is read from the log alone: readable rows are the running total since
+        the last overwrite.
         """
         commits = self.commits()
         if not commits:
             raise VersionError(f"{self.root} has no committed version")
-        paths = [f"{self.root}/{c.location}" for c in commits]
-        added = (
-            self.spark.read.parquet(*paths)
-            .select(F.regexp_extract(F.col("_metadata.file_path"), r"/data/v([0-9]+)-", 1).cast("long").alias("version"))
-            .groupBy("version")
-            .count()
-        )
-        log = self.spark.createDataFrame([(c.version, c.mode, c.committed_at) for c in commits],
-                                         "version long, mode string, committed_at string")
-        from pyspark.sql import Window
-
-        rows = log.join(added, "version", "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0)))
-        # Versions since the last overwrite form one segment; the readable rows are its running sum.
-        seg = F.sum(F.when(F.col("mode") == "overwrite", 1).otherwise(0)).over(Window.orderBy("version"))
-        rows = rows.withColumn("segment", seg)
-        running = F.sum("count").over(
-            Window.partitionBy("segment").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-        )
-        last = commits[-1].version
-        return rows.select(
-            "version",
-            "mode",
-            "committed_at",
-            running.cast("long").alias("row_count"),
-            (F.col("version") == F.lit(last)).alias("is_current"),
+        rows, readable = [], 0
+        for c in commits:
+            readable = (c.rows or 0) if c.mode == "overwrite" else readable + (c.rows or 0)
+            rows.append((c.version, c.mode, c.committed_at, readable, c.version == commits[-1].version))
+        return self.spark.createDataFrame(
+            rows, "version long, mode string, committed_at string, row_count long, is_current boolean"
         )
 
 
