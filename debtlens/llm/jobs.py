@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.llm import quality_rules, secret_scan
+from debtlens.llm import near_duplicates as near
 from debtlens.llm import token_counts as counts
 from debtlens.sources.tables import read_table
 
@@ -16,6 +17,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near.near_duplicates(read_table(spark, folder, "documents"), percent=85, width=3)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, as counts per kind and as spans."""
     found = secret_scan.secret_spans(read_table(spark, folder, "documents"))
