@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from debtlens.llm import quality_rules, secret_scan
+from debtlens.llm import decontamination
 from debtlens.llm import near_duplicates as near
+from debtlens.llm import main_text, packing, quality_rules, secret_scan
 from debtlens.llm import token_counts as counts
+from debtlens.llm import toxicity as toxic
 from debtlens.sources.tables import read_table
 
 
@@ -23,9 +26,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document, as counts per kind and as spans."""
+    """Secrets in every document, counted per plain pattern and listed as kind:start:end."""
     found = secret_scan.secret_spans(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_confirmed")
+    plain = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(findings: F.Column) -> F.Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    digest = F.sha2(listed(plain), 256).alias("base_sha256")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, listed(F.col("findings")).alias("spans"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from a model of the labelled ones that aren't held out."""
+    documents = read_table(spark, folder, "documents")
+    return toxic.toxicity_scores(documents, toxic.fit_toxicity(documents, read_table(spark, folder, "labels")))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +56,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of every document and whether it exceeds 512."""
     return counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with changed numbers, names or units too."""
+    return decontamination.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without boilerplate."""
+    return main_text.page_texts(read_table(spark, folder, "pages"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every tokenised document lies in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import binascii
-import hashlib
 import json
 import re
 from typing import NamedTuple
@@ -128,25 +127,17 @@ def mask_secrets(text: str) -> str:
 
 
 def secret_spans(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_confirmed.
+    """Per document: doc_id and ``findings``, an array of (kind, start, end) by start, then kind.
 
-    ``spans`` lists every finding as kind:start:end, by start, then kind.
-    ``base_sha256`` is the SHA-256 of that list for the three plain patterns
-    alone; ``n_confirmed`` counts keys and signed tokens confirmed by decoding.
-    A null or empty text has no findings. Repeated rows are each scanned; an
-    empty table gives an empty result; other columns are ignored.
+    Start and end count code points; the end is exclusive. A null or empty text
+    has no findings. Repeated rows are each scanned; an empty table gives an
+    empty result; columns other than doc_id and text are ignored.
     """
 
-    def measure(text: str) -> tuple[int, int, int, str, str, int]:
-        found = find_secrets(text)
-        spans = [f"{KINDS[f.kind]}:{f.start}:{f.end}" for f in found]
-        base = ",".join(s for s, f in zip(spans, found, strict=True) if f.kind < 3)
-        kinds = [f.kind for f in found]
-        digest = hashlib.sha256(base.encode()).hexdigest()
-        return *(kinds.count(k) for k in range(3)), digest, ",".join(spans), sum(k > 2 for k in kinds)
+    def measure(text: str) -> tuple[list[dict]]:
+        return ([{"kind": KINDS[f.kind], "start": f.start, "end": f.end} for f in find_secrets(text)],)
 
-    fields = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_confirmed long"
-    return measure_texts(documents, "doc_id", "text", measure, fields)
+    return measure_texts(documents, "doc_id", "text", measure, "findings array<struct<kind:string,start:int,end:int>>")
 
 
 def without_secrets(documents: DataFrame) -> DataFrame:
