@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from debtlens.llm import decontamination
 from debtlens.llm import near_duplicates as near
-from debtlens.llm import main_text, packing, quality_rules, secret_scan
+from debtlens.llm import main_text, packing, quality_rules, secret_scan, warc
+from debtlens.llm import shared_passages as passages
 from debtlens.llm import token_counts as counts
 from debtlens.llm import toxicity as toxic
+from debtlens.session import workspace
 from debtlens.sources.tables import read_table
 
 
@@ -25,6 +27,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near.near_duplicates(read_table(spark, folder, "documents"), percent=85, width=3)
 
 
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's record in archives written from the pages and read back, equal payloads stored once."""
+    archives = workspace(spark, "archives")
+    warc.write_pages(read_table(spark, folder, "pages"), archives)
+    columns = "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes long"
+    records = warc.read_archives(spark, archives, columns)
+
+    def page(record_id: str) -> F.Column:
+        return F.regexp_extract(record_id, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", digest, "record_type", page("refers_to").alias("refers_to")
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, counted per plain pattern and listed as kind:start:end."""
     found = secret_scan.secret_spans(read_table(spark, folder, "documents"))
@@ -58,6 +76,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that recur in other documents."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with changed numbers, names or units too."""
     return decontamination.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

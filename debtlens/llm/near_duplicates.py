@@ -13,8 +13,8 @@
    together leave it, not all pairs.
 4. Links are joined to connected components.
 
-A pair at the least similarity shares no band with a probability under one in a
-million; more similar pairs even less often.
+A pair that shares 80% of its shingles has no band in common with a probability
+of one in twenty million; more similar pairs have even less often.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from debtlens.llm.components import connected_components, stored
 from debtlens.llm.texts import Remembered, measure_texts
 
-HASHES, BANDS, BAND_ROWS = 128, 25, 5
-#: Pairs estimated below this are not confirmed; over six deviations under the least similarity.
-ESTIMATE_FLOOR = 0.6
+HASHES, BANDS, BAND_ROWS = 128, 32, 4
+#: Pairs estimated this far below the least similarity are not confirmed: about six standard deviations.
+ESTIMATE_SLACK = 0.25
 #: Documents in a block of a large group.
 BLOCK_ROWS = 160
 #: Shingles compared at once inside a task.
@@ -43,7 +43,7 @@ OFFSETS = _random.integers(0, 2**63, HASHES, dtype=np.uint64)
 _word_hashes = Remembered(xxhash.xxh3_64_intdigest)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit hashes of 64-bit values."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
@@ -62,7 +62,7 @@ def shingles(text: str, width: int = 3) -> np.ndarray:
     width = min(width, len(words))
     found = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        found = _mixed(found + hashes[i : len(hashes) - width + 1 + i])
+        found = mixed(found + hashes[i : len(hashes) - width + 1 + i])
     return np.unique(found)
 
 
@@ -73,7 +73,7 @@ def signature(found: np.ndarray) -> tuple[list[int], list[int]]:
         minima = np.minimum(minima, (found[start : start + SLICE, None] * MULTIPLIERS + OFFSETS).min(axis=0))
     bands = np.arange(BANDS, dtype=np.uint64)
     for i in range(BAND_ROWS):
-        bands = _mixed(bands + minima[i : BANDS * BAND_ROWS : BAND_ROWS])
+        bands = mixed(bands + minima[i : BANDS * BAND_ROWS : BAND_ROWS])
     planes = [np.packbits((minima >> np.uint64(bit)).astype(np.uint8) & 1).view(np.int64) for bit in (0, 1)]
     return bands.view(np.int64).tolist(), np.concatenate(planes).tolist()
 
@@ -121,7 +121,7 @@ def confirmed_links(ids: np.ndarray, planes: np.ndarray, texts: list[str], perce
     """Pairs (smallest document, other document) that tie together what is linked among some documents."""
     order = np.argsort(ids, kind="stable")
     ids, planes = ids[order], planes[order]
-    likely = estimated_similarity(planes) >= ESTIMATE_FLOOR
+    likely = estimated_similarity(planes) >= percent / 100 - ESTIMATE_SLACK
     np.fill_diagonal(likely, False)
     rows = np.flatnonzero(likely.any(axis=1))
     if not len(rows):
@@ -190,3 +190,10 @@ def _links(classes: DataFrame, documents: DataFrame, percent: int, width: int) -
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return rows.groupBy("g").applyInArrow(compare, "a long, b long")
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """The documents with one of each group of near duplicates left, with all their columns."""
+    dropped = near_duplicates(documents, percent, width).filter(~F.col("kept"))
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")

@@ -25,7 +25,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Base64 of bytes that begin as an ASN.1 sequence or an OpenSSH key do; lines may be folded.
-KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-D]|b3BlbnNzaC)[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC)[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "key", "signed")

@@ -13,6 +13,7 @@ the buckets most clearly tied to the label; every text is then scored whole.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,8 +30,9 @@ FITTED_DOCUMENTS = 20_000
 MODEL_TERMS = 3_000
 LEAST_EVIDENCE = 10.0
 BUCKET_BITS = 22
-#: Lengths of the word beginnings that are terms besides the word itself.
-BEGINNINGS = (4, 5, 6, 7)
+BUCKETS = 1 << BUCKET_BITS
+#: Lengths of the beginnings of longer words that are terms besides the word itself.
+BEGINNINGS = (4, 5, 6, 7, 8)
 #: Documents scored at least this are taken as toxic.
 TOXIC_SCORE = 0.7
 
@@ -38,16 +40,27 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def word_terms(word: str) -> tuple[int, ...]:
-    """The buckets of a word: of its runs of letters in lower case, and of their beginnings."""
+    """The buckets of a word: of its runs of letters in lower case, and of the beginnings of longer ones."""
     terms = set()
     for run in LETTERS.findall(word.lower()):
-        terms.update(["=" + run, *(run[:n] for n in BEGINNINGS if len(run) >= n)])
+        terms.update(["=" + run, *(run[:n] for n in BEGINNINGS if len(run) > n)])
     return tuple(sorted({xxhash.xxh3_64_intdigest(t) >> (64 - BUCKET_BITS) for t in terms}))
 
 
+def text_terms(words: Iterable[tuple[int, ...]]) -> set[int]:
+    """The terms of a text, given the buckets of its distinct words.
+
+    A bucket that several words share adds a second term, so that a text full of
+    related words differs from one that holds a single one of them.
+    """
+    once: set[int] = set()
+    again = {t + BUCKETS for word in words for t in word if t in once or once.add(t)}
+    return once | again
+
+
 @dataclass(frozen=True)
 class Model:
-    """A factorization machine: the row of each bucket, a bias, weights and one vector per row."""
+    """A factorization machine: the row of each term, a bias, weights and one vector per row."""
 
     rows: dict[int, int]
     bias: float
@@ -56,26 +69,30 @@ class Model:
 
     @cached_property
     def known(self) -> Remembered:
-        """The model rows of each word."""
-        return Remembered(lambda word: tuple(self.rows[t] for t in word_terms(word) if t in self.rows))
+        """The buckets of each word that the model knows."""
+        buckets = {term % BUCKETS for term in self.rows}
+        return Remembered(lambda word: tuple(t for t in word_terms(word) if t in buckets))
 
     def score(self, text: str) -> float:
         """The score of a whole text, between 0 and 1."""
-        known = self.known
-        rows = sorted({row for word in set(text.split()) for row in known[word]})
+        terms = text_terms(map(self.known.__getitem__, set(text.split())))
+        rows = sorted(self.rows[t] for t in terms if t in self.rows)
         vectors = self.vectors[rows]
         pairs = 0.5 * float((vectors.sum(axis=0) ** 2 - (vectors**2).sum(axis=0)).sum())
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[rows].sum() + pairs, -30, 30))))
 
 
 def fit_machine(
-    documents: list[list[int]], labels: list[int], terms: int, factors: int = 4, epochs: int = 40, rate: float = 0.2, decay: float = 1e-4
+    documents: list[list[int]], labels: list[int], terms: int, factors: int = 4, epochs: int = 40, rate: float = 0.2, decay: float = 1e-4, toxic_weight: float = 4.0
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Bias, weights and vectors fitted to documents given as lists of term rows, by adaptive gradient steps."""
+    """Bias, weights and vectors fitted to documents given as lists of term rows, by adaptive gradient steps.
+
+    Toxic documents are rarer, and so weigh ``toxic_weight`` times as much.
+    """
     random = np.random.default_rng(1)
     weights, vectors = np.zeros(terms), random.normal(0, 0.05, (terms, factors))
     steps_w, steps_v, bias, steps_b = np.full(terms, 1e-2), np.full((terms, factors), 1e-2), 0.0, 1e-2
-    sizes, labels = np.array([len(d) for d in documents]), np.array(labels, float)
+    sizes, labels = np.array([len(d) for d in documents], np.int64), np.array(labels, float)
     starts, flat = np.concatenate([[0], np.cumsum(sizes)]), np.array([t for d in documents for t in d], np.int64)
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(documents)), -(-len(documents) // 256) or 1):
@@ -86,6 +103,7 @@ def fit_machine(
             np.add.at(squares, owner, vectors[rows] ** 2)
             margin = bias + np.bincount(owner, weights[rows], len(batch)) + 0.5 * (total**2 - squares).sum(axis=1)
             error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[batch]
+            error *= np.where(labels[batch] > 0, toxic_weight, 1.0)
             grad_w, grad_v = np.bincount(rows, error[owner], terms), np.zeros((terms, factors))
             np.add.at(grad_v, rows, error[owner, None] * (total[owner] - vectors[rows]))
             used = np.unique(rows)
@@ -116,9 +134,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
     chosen = spark.createDataFrame(sample, "doc_id long, toxic int")
 
     def terms_of(text: str) -> tuple[list[int]]:
-        return (sorted({t for word in set(text.split()) for t in known_terms[word]}),)
+        return (sorted(text_terms(map(buckets.__getitem__, set(text.split())))),)
 
-    known_terms = Remembered(word_terms, 300_000)
+    buckets = Remembered(word_terms, 300_000)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
     terms = measure_texts(texts, "doc_id", "text", terms_of, "terms array<int>")
     terms = terms.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", F.explode("terms").alias("term")).persist()
