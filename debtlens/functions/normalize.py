@@ -16,9 +16,9 @@ MONEY = "decimal(18,2)"
 
 # Shape of a period for each accepted pattern: zero-padded fields, ten characters.
 _PERIOD_SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
+    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z",
 }
 
 
@@ -57,7 +57,7 @@ def fold_category(c: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:
 def parse_int32(c: Column | str) -> Column:
     """Optional '-' and digits that fit a signed 32-bit integer, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("int"))
 
 
 def parse_money(c: Column | str) -> Column:
@@ -74,7 +74,7 @@ def parse_money(c: Column | str) -> Column:
     ).otherwise(bare)
     # One pass: the whole text must be digits with an optional decimal part;
     # group 1 keeps at most two decimals. No match gives '', which casts to NULL.
-    cut = F.regexp_extract(dotted, r"^(-?[0-9]+(?:\.[0-9]{1,2})?)[0-9]*$", 1)
+    cut = F.regexp_extract(dotted, r"^(-?[0-9]+(?:\.[0-9]{1,2})?)[0-9]*\z", 1)
     return cut.try_cast(MONEY)
 
 

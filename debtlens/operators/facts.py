@@ -1,16 +1,17 @@
 """Indicator and consumption layers: debt facts, person-month indicators,
 per-debt proposals and the settlement summary.
 
-All joins run on the person key, so the rows of one person meet in one place.
-Joins on the person are salted for hot persons (see ``skew``); aggregations are
-pre-aggregated on the map side before any shuffle.
+Debts and forms meet on the person. A person with many debts and many forms has
+their product as facts, so indicators and the summary are computed from sums:
+debts are added up per person and creditor type, forms per person-month, and
+only these few rows are joined.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.indicators import (
@@ -20,9 +21,10 @@ from debtlens.functions.indicators import (
     payment_capacity,
     protected_income,
 )
-from debtlens.operators.skew import salted_join
 from debtlens.policy import DEFAULT_POLICY, Policy
 
+#: Sums of amounts.
+TOTAL = "decimal(28,2)"
 PERSON_MONTH_KEYS = ("person_id", "period", "department")
 SUMMARY_KEYS = ("period", "department", "band", "creditor_type")
 FACT_COLUMNS = (
@@ -47,7 +49,7 @@ SUMMARY_COLUMNS = (
 )
 
 
-def debt_facts(admitted: DataFrame, forms: DataFrame, hot_persons: list, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def debt_facts(admitted: DataFrame, forms: DataFrame) -> DataFrame:
     """Each admitted debt joined to every valid form of the same person (not the same period).
 
     A person with k valid forms has each debt k times; admitted debts without a
@@ -55,94 +57,107 @@ def debt_facts(admitted: DataFrame, forms: DataFrame, hot_persons: list, policy:
     """
     debts = admitted.select("debt_id", "person_id", "creditor", "creditor_type", "balance", "instalment")
     person_forms = forms.select("person_id", "period", "department", "net_income", "basic_expense")
-    joined = salted_join(debts, person_forms, ["person_id"], hot_persons, how="inner", policy=policy)
-    return joined.select(*FACT_COLUMNS)
+    return debts.join(person_forms, "person_id").select(*FACT_COLUMNS)
 
 
-def person_month(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Income, debt totals, protected income, capacity, commitment and band per person-month.
+def person_month_sums(admitted: DataFrame, forms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The person-month table with ``forms``, the number of valid forms behind a row, and ``by_type``.
 
-    Income and expense repeat on every fact row of a group, so their maximum is
-    taken; balances and instalments are summed. A NULL department is its own group.
+    ``by_type`` holds the person's debts per creditor type: their number, balance
+    and instalments, each counted once. A person-month with several forms holds
+    every debt that often, so its totals are those sums times the forms.
     """
-    totals = facts.groupBy(*PERSON_MONTH_KEYS).agg(
-        F.max("net_income").alias("net_income"),
-        F.max("basic_expense").alias("basic_expense"),
-        F.sum("balance").alias("total_debt"),
-        F.sum("instalment").alias("current_instalment"),
+    sums = F.struct("creditor_type", "debts", "balance", "instalment")
+    by_type = admitted.groupBy("person_id", "creditor_type").agg(
+        F.count(F.lit(1)).alias("debts"), F.sum("balance").alias("balance"), F.sum("instalment").alias("instalment")
+    )
+    persons = by_type.groupBy("person_id").agg(
+        F.collect_list(sums).alias("by_type"), F.sum("balance").alias("balance"), F.sum("instalment").alias("instalment")
+    )
+    months = forms.groupBy(*PERSON_MONTH_KEYS).agg(
+        F.max("net_income").alias("net_income"), F.max("basic_expense").alias("basic_expense"), F.count(F.lit(1)).alias("forms")
     )
     pct = commitment_pct(F.col("current_instalment"), F.col("net_income"))
-    return totals.select(
-        *PERSON_MONTH_KEYS,
-        "net_income",
-        "basic_expense",
-        "total_debt",
-        "current_instalment",
-        protected_income(F.col("basic_expense"), policy).alias("protected_income"),
-        payment_capacity(F.col("net_income"), F.col("basic_expense"), policy).alias("capacity"),
-        pct.alias("commitment_pct"),
-        commitment_band(pct, policy).alias("band"),
+    return (
+        months.join(persons, "person_id")
+        .withColumn("total_debt", (F.col("balance") * F.col("forms")).cast(TOTAL))
+        .withColumn("current_instalment", (F.col("instalment") * F.col("forms")).cast(TOTAL))
+        .select(
+            *PERSON_MONTH_KEYS,
+            "net_income",
+            "basic_expense",
+            "total_debt",
+            "current_instalment",
+            protected_income(F.col("basic_expense"), policy).alias("protected_income"),
+            payment_capacity(F.col("net_income"), F.col("basic_expense"), policy).alias("capacity"),
+            pct.alias("commitment_pct"),
+            commitment_band(pct, policy).alias("band"),
+            "forms",
+            "by_type",
+        )
     )
 
 
-def debt_proposals(
-    facts: DataFrame, months: DataFrame, hot_persons: list, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def person_month(sums: DataFrame) -> DataFrame:
+    """Income, debt totals, protected income, capacity, commitment and band per person-month.
+
+    A NULL department is its own group.
+    """
+    return sums.drop("forms", "by_type")
+
+
+def debt_proposals(admitted: DataFrame, forms: DataFrame, months: DataFrame) -> DataFrame:
     """Fact rows with their person-month indicators and the allocated instalment.
 
     Each person's payable amount, min(capacity, total debt), is shared across
-    their debts in proportion to balance. Facts with a NULL department match no
-    person-month row and drop out.
+    their debts in proportion to balance. The indicators are attached to the
+    forms, which are few, before the debts join once. Forms with a NULL
+    department match no person-month row and drop out.
     """
     indicators = months.select(*PERSON_MONTH_KEYS, "total_debt", "capacity", "commitment_pct", "band")
-    # The inner equi-join on department drops NULL departments by itself.
-    joined = salted_join(
-        facts, indicators, list(PERSON_MONTH_KEYS), hot_persons, how="inner", policy=policy, hot_on="person_id"
-    )
-    return joined.withColumn(
-        "allocated_instalment", allocate_proposal(F.col("capacity"), F.col("total_debt"), F.col("balance"))
+    with_indicators = forms.join(indicators, list(PERSON_MONTH_KEYS)).drop("source_file")
+    joined = admitted.drop("source_file", "instalment_count").join(with_indicators, "person_id")
+    allocated = allocate_proposal(F.col("capacity"), F.col("total_debt"), F.col("balance"))
+    return joined.select(
+        *FACT_COLUMNS, "total_debt", "capacity", "commitment_pct", "band", allocated.alias("allocated_instalment")
     )
 
 
-def debt_proposals_by_window(facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Same rows and values as ``debt_proposals``, computed in one pass over the facts.
+def summary_parts(sums: DataFrame) -> DataFrame:
+    """What each person-month adds to each summary group: one row per creditor type of the person.
 
-    The person-month totals come from a window over the person-month keys
-    instead of an aggregate joined back, so the facts are computed and
-    shuffled once. Use it when no person is hot: every window group is then
-    smaller than the hot threshold, so buffering a group is bounded.
+    Columns: the summary keys, debt_rows, total_balance,
+    current_instalment_total, proposed and commitment (its sum over debt rows).
     """
-    w = Window.partitionBy(*PERSON_MONTH_KEYS)
-    totals = facts.filter(F.col("department").isNotNull()).select(
-        *FACT_COLUMNS,
-        F.max("net_income").over(w).alias("__income"),
-        F.max("basic_expense").over(w).alias("__expense"),
-        F.sum("balance").over(w).alias("total_debt"),
-        F.sum("instalment").over(w).alias("__current"),
-    )
-    pct = commitment_pct(F.col("__current"), F.col("__income"))
-    capacity = payment_capacity(F.col("__income"), F.col("__expense"), policy)
-    with_indicators = totals.select(
-        *FACT_COLUMNS, "total_debt", capacity.alias("capacity"), pct.alias("commitment_pct"), commitment_band(pct, policy).alias("band")
-    )
-    return with_indicators.withColumn(
-        "allocated_instalment", allocate_proposal(F.col("capacity"), F.col("total_debt"), F.col("balance"))
+    parts = sums.filter(F.col("department").isNotNull()).select("*", F.explode("by_type").alias("t"))
+    balance = (F.col("t.balance") * F.col("forms")).cast(TOTAL)
+    rows = F.col("t.debts") * F.col("forms")
+    return parts.select(
+        "period",
+        "department",
+        "band",
+        F.col("t.creditor_type").alias("creditor_type"),
+        rows.alias("debt_rows"),
+        balance.alias("total_balance"),
+        (F.col("t.instalment") * F.col("forms")).cast(TOTAL).alias("current_instalment_total"),
+        allocate_proposal(F.col("capacity"), F.col("total_debt"), balance).alias("proposed"),
+        (F.col("commitment_pct") * rows).alias("commitment"),
     )
 
 
-def settlement_summary(proposals: DataFrame) -> DataFrame:
+def settlement_summary(sums: DataFrame) -> DataFrame:
     """People, debt, current and proposed instalments and mean commitment per
     period, department, band and creditor type.
 
-    A person counts once in each group they reach; the mean commitment is over
-    debt rows, so people with more debts weigh more.
+    A person has one row in each group they reach, so people are rows; the mean
+    commitment is over debt rows, so people with more debts weigh more.
     """
-    return proposals.groupBy(*SUMMARY_KEYS).agg(
-        F.count_distinct("person_id").alias("people"),
-        F.sum("balance").alias("total_balance"),
-        F.sum("instalment").alias("current_instalment_total"),
-        F.sum("allocated_instalment").alias("proposed_instalment_total"),
-        F.avg("commitment_pct").alias("mean_commitment_pct"),
+    return summary_parts(sums).groupBy(*SUMMARY_KEYS).agg(
+        F.count(F.lit(1)).alias("people"),
+        F.sum("total_balance").cast(TOTAL).alias("total_balance"),
+        F.sum("current_instalment_total").cast(TOTAL).alias("current_instalment_total"),
+        F.sum("proposed").alias("proposed_instalment_total"),
+        F.try_divide(F.sum("commitment"), F.sum("debt_rows").cast("double")).alias("mean_commitment_pct"),
     )
 
 

@@ -2,7 +2,7 @@
 
 ``Layers`` wires the operators together once so every query reuses the same
 definitions: raw forms and debts -> staged -> valid/admitted and quarantined ->
-facts -> person-month -> proposals -> summary. Nothing runs until an action.
+facts, person-month, proposals and summary. Nothing runs until an action.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from debtlens.functions.normalize import clean_id
 from debtlens.operators import facts as fx
 from debtlens.operators import stage
-from debtlens.operators.skew import hot_values, hot_values_by_column
 from debtlens.policy import DEFAULT_POLICY, Policy
 
 
@@ -26,23 +24,14 @@ class Layers:
         self.raw_forms = raw_forms
         self.raw_debts = raw_debts
         self.policy = policy
-        self._given: set[str] = set()
 
     @cached_property
     def staged_forms(self) -> DataFrame:
         return stage.stage_forms(self.raw_forms, self.policy)
 
-    @cached_property
-    def hot_keys(self) -> dict[str, list]:
-        """Hot cleaned debt ids and persons of the raw debts, found in one scan (bounded lists)."""
-        ids = self.raw_debts.select(
-            clean_id("debt_id").alias("debt_id"), clean_id("person_id").alias("person_id")
-        )
-        return hot_values_by_column(ids, ["debt_id", "person_id"], self.policy)
-
     @cached_property
     def staged_debts(self) -> DataFrame:
-        return stage.stage_debts(self.raw_debts, self.policy, self.hot_keys["debt_id"])
+        return stage.stage_debts(self.raw_debts, self.policy)
 
     @cached_property
     def valid_forms(self) -> DataFrame:
@@ -60,16 +49,9 @@ class Layers:
     def debt_quarantine(self) -> DataFrame:
         return stage.quarantine_debts(self.staged_debts, self.policy)
 
-    @cached_property
-    def hot_persons(self) -> list:
-        """Persons holding a hot share of the raw debt rows (a bounded list)."""
-        if self.raw_debts is not None:
-            return self.hot_keys["person_id"]
-        return hot_values(self.staged_debts.select("person_id"), "person_id", self.policy)
-
     @cached_property
     def debt_facts(self) -> DataFrame:
-        return fx.debt_facts(self.admitted_debts, self.valid_forms, self.hot_persons, self.policy)
+        return fx.debt_facts(self.admitted_debts, self.valid_forms)
 
     @cached_property
     def orphan_debts(self) -> DataFrame:
@@ -77,29 +59,21 @@ class Layers:
         persons = self.valid_forms.select("person_id").distinct()
         return self.admitted_debts.join(persons, on="person_id", how="left_anti").select(*stage.STAGED_DEBT_COLUMNS)
 
+    @cached_property
+    def person_month_sums(self) -> DataFrame:
+        return fx.person_month_sums(self.admitted_debts, self.valid_forms, self.policy)
+
     @cached_property
     def person_month(self) -> DataFrame:
-        return fx.person_month(self.debt_facts, self.policy)
+        return fx.person_month(self.person_month_sums)
 
     @cached_property
     def debt_proposals(self) -> DataFrame:
-        """Facts with their person-month indicators and allocation.
-
-        Without hot persons every person-month group is bounded, so a window
-        computes it in one pass over the facts; with hot persons the
-        aggregate is joined back with salting instead.
-        """
-        if self.hot_persons or self._stored("person_month"):
-            return fx.debt_proposals(self.debt_facts, self.person_month, self.hot_persons, self.policy)
-        return fx.debt_proposals_by_window(self.debt_facts, self.policy)
-
-    def _stored(self, name: str) -> bool:
-        """Whether ``name`` was given or stored rather than derived here."""
-        return name in self._given
+        return fx.debt_proposals(self.admitted_debts, self.valid_forms, self.person_month)
 
     @cached_property
     def settlement_summary(self) -> DataFrame:
-        return fx.settlement_summary(self.debt_proposals)
+        return fx.settlement_summary(self.person_month_sums)
 
     def materialized(self, names: tuple[str, ...], store: Callable[[str, DataFrame], DataFrame]) -> Layers:
         """A copy whose tables ``names`` are stored, in the order given, by ``store(name, df)``.
@@ -109,12 +83,8 @@ class Layers:
         recomputing their inputs from the raw rows.
         """
         out = Layers(self.raw_forms, self.raw_debts, self.policy)
-        for known in ("hot_keys", "hot_persons"):
-            if known in self.__dict__:
-                out.__dict__[known] = self.__dict__[known]
         for name in names:
             out.__dict__[name] = store(name, getattr(out, name))
-            out._given.add(name)
         return out
 
     def report(self, day: str | None = None) -> DataFrame:

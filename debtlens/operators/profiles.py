@@ -41,15 +41,15 @@ def capacity_overview(person_month: DataFrame) -> DataFrame:
 def settlement_horizon(person_month: DataFrame) -> DataFrame:
     """Months each person-month needs to settle all debt paying the proposal monthly.
 
-    The ceiling is taken in whole cents with integer arithmetic, so it is exact;
-    a person with no capacity never settles (NULL).
+    The ceiling is taken in whole cents kept as decimals, so it is exact for any
+    amount; a person with no capacity never settles (NULL).
     """
     payment = F.least(F.col("capacity"), F.col("total_debt")).cast("decimal(28,2)")
     months = F.when(F.col("pay_cents") > 0, F.expr("(debt_cents + pay_cents - 1) div pay_cents"))
     return (
         person_month.select(*PERSON_MONTH_KEYS, "total_debt", "capacity", payment.alias("monthly_payment"))
-        .withColumn("debt_cents", (F.col("total_debt") * 100).cast("long"))
-        .withColumn("pay_cents", (F.col("monthly_payment") * 100).cast("long"))
+        .withColumn("debt_cents", (F.col("total_debt") * 100).cast("decimal(31,0)"))
+        .withColumn("pay_cents", (F.col("monthly_payment") * 100).cast("decimal(31,0)"))
         .withColumn("months_to_settle", months.cast("long"))
         .drop("debt_cents", "pay_cents")
     )

@@ -20,7 +20,6 @@ from debtlens.functions.normalize import (
     parse_money,
     parse_period,
 )
-from debtlens.operators.skew import hot_values, key_counts, salted_join
 from debtlens.policy import DEFAULT_POLICY, Policy
 
 STAGED_FORM_COLUMNS = ("source_file", "person_id", "period", "department", "net_income", "basic_expense")
@@ -116,22 +115,20 @@ def stage_forms(raw_forms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
 def count_debt_ids(typed_debts: DataFrame) -> DataFrame:
     """Rows per cleaned debt id over the whole table; all NULL ids form one group."""
-    return key_counts(typed_debts.select("debt_id"), ["debt_id"]).withColumnRenamed("rows", "id_occurrences")
+    return typed_debts.groupBy("debt_id").agg(F.count(F.lit(1)).alias("id_occurrences"))
 
 
-def stage_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY, hot_ids: list | None = None) -> DataFrame:
+def stage_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every raw debt object typed and cleaned, with ``id_occurrences`` and ``is_valid``.
 
-    The id count is a map-side pre-aggregated ``groupBy`` joined back on the id
-    (NULL-safe, so blank ids form one group), with hot ids salted, instead of a
-    window that would buffer a hot id's rows in one task. ``hot_ids`` may
-    pass a precomputed hot-id list (see ``skew.hot_values``).
+    The id count is pre-aggregated on the map side and joined back on the id
+    (NULL-safe, so blank ids form one group), instead of a window that would
+    buffer all rows of an id in one task. Adaptive execution splits the join
+    where one id has very many rows.
     """
     typed = type_debts(raw_debts, policy)
-    counts = count_debt_ids(typed)
-    if hot_ids is None:
-        hot_ids = hot_values(typed, "debt_id", policy)
-    counted = salted_join(typed, counts, ["debt_id"], hot_ids, how="inner", null_safe=True, policy=policy)
+    counts = count_debt_ids(typed).withColumnRenamed("debt_id", "counted_id")
+    counted = typed.join(counts, typed["debt_id"].eqNullSafe(counts["counted_id"])).drop("counted_id")
     return counted.withColumn("is_valid", _all_pass(debt_rules(policy, with_repeats=False)))
 
 

@@ -12,31 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from debtlens.operators import approx, checks, columns, facts, profiles
 from debtlens.operators.layers import Layers
 from debtlens.policy import DEFAULT_POLICY, Policy
+from debtlens.session import workspace
 from debtlens.sources import tables
 
 
-_LAYERS: dict[tuple[int, str, str, Policy], Layers] = {}
-
-
 def layers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> Layers:
-    """The derived tables over the raw forms and debts of ``folder``.
-
-    The plan objects are reused within a session, so the bounded hot-key lists
-    are found once per folder. They only steer salting, so a stale list can
-    slow a join but never change a result.
-    """
-    key = (id(spark), spark.sparkContext.applicationId, folder, policy)
-    if key not in _LAYERS:
-        _LAYERS[key] = Layers(tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), policy)
-    return _LAYERS[key]
-
+    """The derived tables over the raw forms and debts that ``folder`` holds now."""
+    return Layers(tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), policy)
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table several checks share, writing it to the checkpoint folder."""
-    from debtlens.session import checkpoint_root
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """A table that several readers share, written once as Parquet to the checkpoint folder and read back."""
+    path = workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Normalisation lookups ------------------------------------------------------
@@ -211,13 +200,14 @@ def late_forms(spark: SparkSession, folder: str) -> DataFrame:
 # Data checks ----------------------------------------------------------------------------
 
 
-def _check_tables(lay: Layers, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {n: lay.table(n) for n in names}
+def _with_sums(lay: Layers) -> Layers:
+    """The layers with the person-month sums stored, from which several checked tables follow."""
+    return lay.materialized(("staged_debts", "person_month_sums"), lambda name, df: stored(df, name))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
-    return checks.check_not_null(_check_tables(lay, ("debt_facts", "person_month", "settlement_summary")))
+    lay = _with_sums(layers(spark, folder))
+    return checks.check_not_null({n: lay.table(n) for n in ("debt_facts", "person_month", "settlement_summary")})
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +216,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = _with_sums(layers(spark, folder))
     return checks.check_accepted_values(lay.debt_facts, lay.person_month, lay.settlement_summary)
 
 
@@ -255,14 +245,11 @@ GATE_TABLES = (
 
 
 def gate_tables(lay: Layers) -> dict[str, DataFrame]:
-    """The tables the sixteen checks read, each computed once and checkpointed."""
-    # Checkpoint the tables that are costly to rebuild and read by several
-    # checks; quarantine and summary are cheap to derive from them again.
-    stored = lay.materialized(
-        ("staged_debts", "debt_facts", "person_month", "debt_proposals"),
-        lambda _, df: checkpointed(df),
-    )
-    return {n: stored.table(n) for n in GATE_TABLES}
+    """The tables the sixteen checks read, each computed once."""
+    # Only tables that are costly to rebuild and read by several checks are
+    # stored; the others are cheap to derive from them again.
+    kept = lay.materialized(("staged_debts", "debt_facts", "person_month_sums", "debt_proposals"), lambda name, df: stored(df, name))
+    return {n: kept.table(n) for n in GATE_TABLES}
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +279,7 @@ def conservation_check(spark: SparkSession, folder: str) -> DataFrame:
 
     from debtlens.operators.stage import admitted_rule, quarantined_rule
 
-    lay = layers(spark, folder).materialized(("staged_debts",), lambda _, df: checkpointed(df))
+    lay = layers(spark, folder).materialized(("staged_debts",), lambda name, df: stored(df, name))
     counts = lay.staged_debts.agg(
         F.count(F.lit(1)).alias("staged"),
         F.count_if(quarantined_rule()).alias("quarantined"),
@@ -321,17 +308,16 @@ def marker_count(spark: SparkSession, folder: str, marker: str = DEFAULT_POLICY.
 
 def publish_raw(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the raw debts as the current raw debts table and read it back."""
-    from debtlens.session import workspace
     from debtlens.sources.publish import publish_raw as publish_text
 
     target = root or workspace(spark, "published")
-    return publish_text(spark, tables.raw_debts(spark, folder), target, "raw_debts")
+    debts = tables.read_table(spark, folder, "debt_records").select(*tables.RAW_DEBTS_SCHEMA.names)
+    return publish_text(spark, debts, target, "raw_debts")
 
 
 def materialize_layers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the eight derived tables and return (table_name, row_count)."""
     from debtlens.plans import layers as layer_plan
-    from debtlens.session import workspace
 
     target = root or workspace(spark, "layers")
     written = layer_plan.materialize_layers(spark, tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), target)
@@ -354,10 +340,8 @@ def incremental_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     last = rounds[-1]
     earlier = debts.filter(F.col("__r") != F.lit(last)).drop("__r")
     new = debts.filter(F.col("__r") == F.lit(last)).drop("__r")
-    before = Layers(forms, earlier)
-    start = checkpointed(inc.layers_state(before))
-    no_forms = forms.limit(0)
-    return inc.state_summary(inc.fold_in(start, earlier, new, forms, no_forms, hot_persons=before.hot_persons))
+    start = stored(inc.layers_state(Layers(forms, earlier)), "state")
+    return inc.state_summary(inc.fold_in(start, earlier, new, forms, forms.limit(0)))
 
 
 def band_transitions(spark: SparkSession, folder: str) -> DataFrame:

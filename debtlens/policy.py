@@ -61,14 +61,6 @@ class Policy:
     # Tolerance, in money units, of the allocation-bounds check.
     allocation_tolerance: float = 0.01
 
-    # Skew handling: a join key is "hot" when it holds at least this share of
-    # the rows and at least ``hot_key_min_rows`` rows. The share bounds the hot
-    # list to 1/share keys, which is what makes broadcasting it safe.
-    hot_key_share: float = 0.001
-    hot_key_min_rows: int = 100_000
-    # Number of salt buckets a hot key is spread over.
-    salt_buckets: int = 32
-
     band_labels: tuple[str, ...] = field(init=False)
 
     def __post_init__(self) -> None:

@@ -118,18 +118,6 @@ def test_blank_department_fails_domain_and_null_department_drops(spark):
     assert [(r["model"], r["value"]) for r in bad] == [("settlement_summary", "")]
 
 
-def test_salting_hot_keys_gives_the_same_summary(spark, small_dir):
-    from debtlens.sources import tables
-    from tests.helpers import assert_same_rows, rows_of
-
-    forms, debts = tables.raw_forms(spark, small_dir), tables.raw_debts(spark, small_dir)
-    plain = Layers(forms, debts)
-    salted = Layers(forms, debts, Policy(hot_key_share=0.002, hot_key_min_rows=2, salt_buckets=5))
-    assert salted.hot_persons, "the test needs at least one hot person"
-    assert_same_rows(rows_of(salted.debt_proposals), rows_of(plain.debt_proposals))
-    assert_same_rows(rows_of(salted.staged_debts), rows_of(plain.staged_debts))
-
-
 def test_checks_fail_on_broken_tables(spark):
     lay = _layers(spark, FORMS, DEBTS)
     broken = lay.debt_proposals.withColumn("allocated_instalment", F.col("allocated_instalment") * 2)
@@ -152,18 +140,3 @@ def test_conversions_pass_and_detect_a_wrong_case(spark):
     assert checks.check_conversions(spark).count() == 0
     wrong = (("bad", "1,00", Decimal("2.00")),)
     assert [r["label"] for r in checks.check_conversions(spark, money_cases=wrong, date_cases=()).collect()] == ["bad"]
-
-
-def test_hot_keys_of_several_columns_in_one_scan(spark):
-    from debtlens.operators.skew import hot_values, hot_values_by_column
-
-    rows = [("a", "x")] * 50 + [("b", "y")] * 30 + [(None, "y")] * 40 + [("c", None)] * 5
-    df = spark.createDataFrame(rows, "debt_id string, person_id string")
-    policy = Policy(hot_key_share=0.2, hot_key_min_rows=1)
-    together = hot_values_by_column(df, ["debt_id", "person_id"], policy)
-    for key in ("debt_id", "person_id"):
-        alone = hot_values(df, key, policy)
-        assert sorted(together[key], key=str) == sorted(alone, key=str)
-    assert None in together["debt_id"]
-    # The bound: at most 1/share keys per column can be hot.
-    assert all(len(v) <= 5 for v in together.values())
