@@ -54,6 +54,10 @@ def seeds(text: str) -> tuple[list[int], list[int]]:
         windows = mixed(windows + hashes[i : n + i])
     runs = np.lib.stride_tricks.sliding_window_view(windows, min(SEED_RUN, n))
     chosen = np.unique(np.arange(len(runs)) + runs.argmin(axis=1))
+    # Where one window repeats, every run would choose its own copy; one copy in each run's length is enough.
+    fresh = np.append(True, windows[chosen[1:]] != windows[chosen[:-1]])
+    since = (chosen - np.maximum.accumulate(np.where(fresh, chosen, 0))) // SEED_RUN
+    chosen = chosen[fresh | np.append(True, since[1:] != since[:-1])]
     return windows[chosen].view(np.int64).tolist(), chosen.tolist()
 
 
@@ -89,10 +93,12 @@ def best_chain(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def stretches(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Chained stretches (start, end, witness start, witness end) without long gaps, until no match is left."""
+    """Chained stretches (start, end, witness start, witness end) without long gaps, until no two matches chain."""
     found, left = [], sorted(set(matches))
     while left:
         chain = best_chain(left)
+        if len(chain) == 1:  # then no two of the matches left follow one another
+            break
         start = 0
         for i in range(1, len(chain) + 1):
             if i < len(chain):
