@@ -34,6 +34,8 @@ HASHES, BANDS, BAND_ROWS = 128, 32, 4
 ESTIMATE_SLACK = 0.25
 #: Documents in a block of a large group.
 BLOCK_ROWS = 160
+#: Parts into which the documents of a group are dealt when they learn its number of blocks.
+SALTS = 32
 #: Shingles compared at once inside a task.
 SLICE = 4096
 
@@ -171,9 +173,12 @@ def _links(classes: DataFrame, documents: DataFrame, percent: int, width: int) -
     members = stored(bands.join(heads, "band").select("head", "doc_id").distinct(), "candidates")
 
     # A group of k > 1 blocks is compared as all pairs of blocks; each document goes to the k - 1 pairs of its block.
+    # The number of blocks is copied to every salt, so that a large group's documents don't meet in one task for it.
     sizes = members.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("k"))
+    sizes = sizes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SALTS)).cast("int"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("k")).alias("block")
-    placed = members.join(sizes, "head").select("head", "doc_id", "k", block)
+    placed = salted.join(sizes, ["head", "salt"]).select("head", "doc_id", "k", block)
     other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("k") - 1, F.lit(0)))).alias("other")
     placed = placed.select("head", "doc_id", "k", "block", other).filter("k = 1 or other <> block")
     places = placed.select("doc_id", F.struct("head", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).alias("g"))
