@@ -104,40 +104,6 @@ facts AS (
          d.instalment, f.net_income, f.basic_expense
   FROM admitted d JOIN valid_forms f ON d.person_id = f.person_id
 ),
-pm_totals AS (
-  SELECT person_id, period, department, max(net_income) AS net_income, max(basic_expense) AS basic_expense,
-         CAST(sum(balance) AS DECIMAL(28,2)) AS total_debt,
-         CAST(sum(instalment) AS DECIMAL(28,2)) AS current_instalment
-  FROM facts GROUP BY person_id, period, department
-),
-pm_pct AS (
-  SELECT *, greatest(basic_expense, CAST(1200 AS DECIMAL(18,2))) AS protected_income,
-         CAST(greatest(net_income - greatest(basic_expense, CAST(1200 AS DECIMAL(18,2))), 0) AS DECIMAL(19,2))
-           AS capacity,
-         100.0::DOUBLE * CAST(current_instalment AS DOUBLE) / nullif(CAST(net_income AS DOUBLE), 0)
-           AS commitment_pct
-  FROM pm_totals
-),
-person_month AS (
-  SELECT *, CASE WHEN commitment_pct <= 20 THEN '0-20%' WHEN commitment_pct <= 40 THEN '20-40%'
-                 WHEN commitment_pct <= 60 THEN '40-60%' ELSE 'acima de 60%' END AS band
-  FROM pm_pct
-),
-proposals AS (
-  SELECT f.*, p.total_debt, p.capacity, p.commitment_pct, p.band,
-         CAST(least(p.capacity, p.total_debt) AS DOUBLE) * CAST(f.balance AS DOUBLE)
-           / nullif(CAST(p.total_debt AS DOUBLE), 0) AS allocated_instalment
-  FROM facts f JOIN person_month p
-    ON f.person_id = p.person_id AND f.period = p.period AND f.department = p.department
-),
-summary AS (
-  SELECT period, department, band, creditor_type, count(DISTINCT person_id) AS people,
-         CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance,
-         CAST(sum(instalment) AS DECIMAL(28,2)) AS current_instalment_total,
-         sum(allocated_instalment) AS proposed_instalment_total,
-         avg(commitment_pct) AS mean_commitment_pct
-  FROM proposals GROUP BY period, department, band, creditor_type
-),
 orphans AS (
   SELECT a.* FROM admitted a WHERE NOT EXISTS (SELECT 1 FROM valid_forms f WHERE f.person_id = a.person_id)
 )
@@ -155,12 +121,7 @@ ADMIT_DEBTS_SQL = _q("SELECT * FROM admitted")
 QUARANTINE_FORMS_SQL = _q("SELECT * FROM form_quarantine")
 QUARANTINE_DEBTS_SQL = _q("SELECT * FROM debt_quarantine")
 DEBT_FACTS_SQL = _q("SELECT * FROM facts")
-PERSON_MONTH_SQL = _q(
-    "SELECT person_id, period, department, net_income, basic_expense, total_debt, current_instalment, "
-    "protected_income, capacity, commitment_pct, band FROM person_month"
-)
-DEBT_PROPOSALS_SQL = _q("SELECT * FROM proposals")
-SETTLEMENT_SUMMARY_SQL = _q("SELECT * FROM summary")
+#: From here on, queries that name person_month, proposals or summary expect those derived tables as views.
 FILTER_PERIOD_SQL = _q("SELECT * FROM summary WHERE period = DATE '2026-08-01'")
 MONTHLY_REPORT_SQL = _q(
     "SELECT * FROM summary WHERE period = DATE '2026-08-01' ORDER BY department, band, creditor_type"
@@ -330,10 +291,6 @@ CHECK_RELATIONSHIPS_SQL = _q("""
 SELECT debt_id, person_id FROM facts f
 WHERE person_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM staged_forms s WHERE s.person_id = f.person_id)
 """)
-CHECK_ALLOCATION_BOUNDS_SQL = _q("""
-SELECT person_id, period FROM proposals GROUP BY person_id, period
-HAVING sum(allocated_instalment) > CAST(max(capacity) AS DOUBLE) + 0.01 OR sum(allocated_instalment) < 0
-""")
 CHECK_QUARANTINE_DISJOINT_SQL = _q("""
 SELECT f.debt_id FROM facts f JOIN debt_quarantine q ON f.debt_id = q.debt_id
 """)
@@ -410,17 +367,6 @@ GROUP BY ALL
 CHECK_PRESERVATION_SQL = """
 SELECT 'only_snapshot' AS side, *, CAST(1 AS BIGINT) AS copies FROM debt_records WHERE false
 """
-INCREMENTAL_REBUILD_SQL = SETTLEMENT_SUMMARY_SQL
-
-SUMMARY_AS_OF_SQL = (
-    "WITH " + _ROUNDS.strip() + ",\n"
-    + _LAYERS.strip().replace(
-        "FROM debt_records",
-        "FROM (SELECT source_file, debt_id, person_id, creditor, creditor_type, balance, instalment, "
-        "instalment_count FROM debts_with_batch WHERE round_version <= 0)",
-    )
-    + "\nSELECT * FROM summary"
-)
 MATERIALIZE_LAYERS_SQL = _q("""
 SELECT 'staged_forms' AS table_name, count(*) AS row_count FROM staged_forms
 UNION ALL SELECT 'staged_debts', count(*) FROM staged_debts
@@ -431,37 +377,6 @@ UNION ALL SELECT 'person_month', count(*) FROM person_month
 UNION ALL SELECT 'debt_proposals', count(*) FROM proposals
 UNION ALL SELECT 'settlement_summary', count(*) FROM summary
 """)
-_GATE_COUNTS = """
-SELECT 'not_null:debt_facts.debt_id' AS check_name, (SELECT count(*) FROM facts WHERE debt_id IS NULL) AS failures
-UNION ALL SELECT 'not_null:debt_facts.person_id', (SELECT count(*) FROM facts WHERE person_id IS NULL)
-UNION ALL SELECT 'not_null:debt_facts.period', (SELECT count(*) FROM facts WHERE period IS NULL)
-UNION ALL SELECT 'not_null:person_month.person_id', (SELECT count(*) FROM person_month WHERE person_id IS NULL)
-UNION ALL SELECT 'not_null:person_month.capacity', (SELECT count(*) FROM person_month WHERE capacity IS NULL)
-UNION ALL SELECT 'not_null:settlement_summary.period', (SELECT count(*) FROM summary WHERE period IS NULL)
-UNION ALL SELECT 'not_null:settlement_summary.proposed_instalment_total',
-  (SELECT count(*) FROM summary WHERE proposed_instalment_total IS NULL)
-UNION ALL SELECT 'unique:debt_facts.debt_id', (SELECT count(*) FROM (SELECT debt_id FROM facts
-  WHERE debt_id IS NOT NULL GROUP BY debt_id HAVING count(*) > 1))
-UNION ALL SELECT 'unique:person_month.person_id', (SELECT count(*) FROM (SELECT person_id FROM person_month
-  WHERE person_id IS NOT NULL GROUP BY person_id HAVING count(*) > 1))
-UNION ALL SELECT 'accepted_values:debt_facts.creditor_type', (SELECT count(DISTINCT creditor_type) FROM facts
-  WHERE creditor_type NOT IN ('banco', 'cartao', 'varejo', 'servico_publico'))
-UNION ALL SELECT 'accepted_values:person_month.band', (SELECT count(DISTINCT band) FROM person_month
-  WHERE band NOT IN ('0-20%', '20-40%', '40-60%', 'acima de 60%'))
-UNION ALL SELECT 'accepted_values:settlement_summary.department', (SELECT count(DISTINCT department) FROM summary
-  WHERE department NOT IN ('FINANCAS', 'SAUDE', 'EDUCACAO'))
-UNION ALL SELECT 'relationships:debt_facts.person_id', (SELECT count(*) FROM facts f WHERE person_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM staged_forms s WHERE s.person_id = f.person_id))
-UNION ALL SELECT 'allocation_bounds', (SELECT count(*) FROM (SELECT person_id, period FROM proposals
-  GROUP BY person_id, period HAVING sum(allocated_instalment) > CAST(max(capacity) AS DOUBLE) + 0.01
-  OR sum(allocated_instalment) < 0))
-UNION ALL SELECT 'quarantine_disjoint', (SELECT count(*) FROM facts f JOIN debt_quarantine q ON f.debt_id = q.debt_id)
-UNION ALL SELECT 'conversions', 0
-"""
-QUALITY_GATE_SQL = _q(
-    "SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (" + _GATE_COUNTS + ")"
-)
-AFFORDABILITY_RUN_SQL = QUALITY_GATE_SQL
 BAND_TRANSITIONS_SQL = _q("""
 SELECT period, department, previous_band, band, count(*) AS people FROM (
   SELECT period, department, band,

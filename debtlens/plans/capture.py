@@ -99,7 +99,7 @@ def capture_files(store: Store, landing_dir: str, landed: DataFrame, publish: bo
     spark = store.spark
     base = landing_dir.rstrip("/")
     form_paths = [f"{base}/{n}" for n in _names(landed, FORMS)]
-    forms = files.scan_form_files(spark, form_paths)
+    forms = files.read_form_files(spark, form_paths)
 
     def debts_of_round(r: str) -> DataFrame:
         return files.scan_debt_files(spark, [f"{base}/{n}" for n in _names(landed, DEBTS, r)])

@@ -8,9 +8,11 @@ caller writes or collects the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from debtlens.operators import approx, checks, columns, facts, profiles
 from debtlens.operators.layers import Layers
+from debtlens.operators.stage import admitted_rule, quarantined_rule
 from debtlens.policy import DEFAULT_POLICY, Policy
 from debtlens.session import workspace
 from debtlens.sources import tables
@@ -275,10 +277,6 @@ def union_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def conservation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Staged = quarantined + admitted, and admitted = orphans + distinct fact debts."""
-    from pyspark.sql import functions as F
-
-    from debtlens.operators.stage import admitted_rule, quarantined_rule
-
     lay = layers(spark, folder).materialized(("staged_debts",), lambda name, df: stored(df, name))
     counts = lay.staged_debts.agg(
         F.count(F.lit(1)).alias("staged"),
@@ -297,13 +295,13 @@ def conservation_check(spark: SparkSession, folder: str) -> DataFrame:
 # Versioned storage and publishing -------------------------------------------------------
 
 
-def marker_count(spark: SparkSession, folder: str, marker: str = DEFAULT_POLICY.marker_debt_id) -> DataFrame:
+def marker_rows(debts: DataFrame, marker: str = DEFAULT_POLICY.marker_debt_id) -> DataFrame:
     """All raw debt rows, and those whose raw debt id equals ``marker`` exactly."""
-    from pyspark.sql import functions as F
+    return debts.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("debt_id") == F.lit(marker)).alias("marker_rows"))
 
-    return tables.raw_debts(spark, folder).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("debt_id") == F.lit(marker)).alias("marker_rows")
-    )
+
+def marker_count(spark: SparkSession, folder: str) -> DataFrame:
+    return marker_rows(tables.raw_debts(spark, folder))
 
 
 def publish_raw(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -326,8 +324,6 @@ def materialize_layers(spark: SparkSession, folder: str, root: str | None = None
 
 def incremental_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The settlement summary after folding the last debt round into the summary of the earlier rounds."""
-    from pyspark.sql import functions as F
-
     from debtlens.plans import capture as cap
     from debtlens.plans import incremental as inc
     from debtlens.sources import files as src

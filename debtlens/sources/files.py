@@ -21,19 +21,28 @@ FORM_FILE_SCHEMA = StructType([StructField(n, StringType()) for n in FORM_FIELDS
 DEBT_FILE_SCHEMA = StructType([StructField(n, StringType()) for n in DEBT_FIELDS])
 
 
+#: How form files are written. An unquoted empty field and a field missing at the end of a line are NULL, and ""
+#: is empty text; a header in another order is an error, not wrong data.
+FORM_FILE_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "multiLine": True,
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\u0001",
+    "mode": "PERMISSIVE",
+}
+
+
+def read_form_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Rows of form CSV files: source_file and five text fields; missing values are NULL."""
+    df = spark.read.schema(FORM_FILE_SCHEMA).options(**FORM_FILE_OPTIONS).csv(list(paths))
+    return df.select(F.col("_metadata.file_name").alias("source_file"), *FORM_FIELDS)
+
+
 def scan_form_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Rows of form CSV files: source_file and five text fields; empty fields read as ''."""
-    df = (
-        spark.read.schema(FORM_FILE_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(list(paths))
-    )
-    fields = [F.coalesce(F.col(n), F.lit("")).alias(n) for n in FORM_FIELDS]
-    return df.select(F.col("_metadata.file_name").alias("source_file"), *fields)
+    """Rows of form CSV files as ``read_form_files`` gives them, with missing values as empty text."""
+    return read_form_files(spark, paths).fillna("", list(FORM_FIELDS))
 
 
 def scan_debt_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

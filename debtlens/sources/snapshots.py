@@ -2,27 +2,31 @@
 
 Layout under a table folder::
 
-    data/v00000003-<attempt>/part-*.parquet   rows added by one version
-    _commits/part-*.parquet                   one row per committed version
+    data/<attempt>/part-*.parquet   rows added by one version
+    _commits/00000003.json          the commit of version 3
 
 A version's rows are written first, into a folder unique to the attempt, and
-become visible only when its commit row is appended. A failed or interrupted
+become visible only when its commit file is created. A failed or interrupted
 write therefore never shows up: readers trust only committed versions, a
 retry writes a new attempt folder, and the folder of a failed attempt is
 removed by the writer that made it. An append stores only the new rows; reading
 version ``v`` unions the folders from the last overwrite at or before ``v``
 through ``v``, so time travel reads data in place and copies nothing.
 
-One writer per table at a time, as with any single-writer commit log.
+The log is read anew for every operation, so writers in other processes are
+seen. A commit file is only ever created, never replaced: a writer that finds its
+version taken takes the next one, and both writers' rows stay.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,10 +77,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-# The commit log of each table as this process last saw it, shared by every
-# handle on the same table. With one writer per table, that writer's own
-# commits keep it current; ``refresh`` forgets it after an outside commit.
-_LOGS: dict[str, list[Commit]] = {}
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file; False if it exists already, which is then left as it is."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        out = fs.create(target, False)
+    except Py4JJavaError:
+        if fs.exists(target):
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
 
 
 class VersionedTable:
@@ -91,29 +105,15 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def refresh(self) -> None:
-        """Forget the cached log, e.g. after another process committed."""
-        _LOGS.pop(self.root, None)
-
     def commits(self) -> list[Commit]:
-        """Committed versions in order; the log holds one small row per version."""
-        if self.root not in _LOGS:
-            _LOGS[self.root] = self._read_log()
-        return list(_LOGS[self.root])
-
-    def _read_log(self) -> list[Commit]:
+        """Committed versions in order; the log holds one small file per version."""
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log).filter("version is not null").collect()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        latest: dict[int, Commit] = {}
-        for r in rows:
-            c = Commit(int(r["version"]), r["mode"], r["committed_at"], r["location"], r["tag"], r["rows"])
-            if c.version not in latest or c.committed_at > latest[c.version].committed_at:
-                latest[c.version] = c
-        return [latest[v] for v in sorted(latest)]
+        return sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.version)
 
     def current_version(self) -> int | None:
         commits = self.commits()
@@ -125,9 +125,7 @@ class VersionedTable:
         return found[-1] if found else None
 
     def _commit(self, df: DataFrame, mode: str, tag: str | None = None) -> int:
-        commits = self.commits()
-        version = commits[-1].version + 1 if commits else 0
-        location = f"data/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        location = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{location}"
         try:
             df.write.mode("errorifexists").parquet(path)
@@ -135,11 +133,14 @@ class VersionedTable:
             remove_own_folder(self.spark, path)
             raise
         # Rows added by this version, from the Parquet footers (no data is read).
-        added = self.spark.read.parquet(path).count()
-        row = (version, mode, iso_utc(self.clock()), location, tag, added)
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        _LOGS[self.root] = [*commits, Commit(*row)]
-        return version
+        added = self.spark.read.schema(df.schema).parquet(path).count()
+        commits = self.commits()
+        version = commits[-1].version + 1 if commits else 0
+        while True:
+            commit = Commit(version, mode, iso_utc(self.clock()), location, tag, added)
+            if create_file(self.spark, f"{self._log}/{version:08d}.json", json.dumps(asdict(commit))):
+                return version
+            version += 1
 
     def overwrite(self, df: DataFrame, tag: str | None = None) -> int:
         """Commit a version holding only ``df``'s rows; earlier versions stay readable."""

@@ -14,22 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from debtlens.operators import stage
 from debtlens.policy import DEFAULT_POLICY, Policy
-from debtlens.sources.files import FORM_FILE_SCHEMA
+from debtlens.sources.files import FORM_FILE_OPTIONS, FORM_FILE_SCHEMA
 
 
 def form_file_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
-    """Form CSV files as a stream, oldest first; empty fields read as ''."""
+    """Form CSV files as a stream, oldest first, read as ``sources.files.read_form_files`` does."""
     stream = (
         spark.readStream.schema(FORM_FILE_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
+        .options(**FORM_FILE_OPTIONS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .csv(landing_glob)
     )
-    fields = [F.coalesce(F.col(n), F.lit("")).alias(n) for n in FORM_FILE_SCHEMA.names]
-    return stream.select(F.col("_metadata.file_name").alias("source_file"), *fields)
+    return stream.select(F.col("_metadata.file_name").alias("source_file"), *FORM_FILE_SCHEMA.names)
 
 
 def start_form_quarantine(

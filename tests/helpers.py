@@ -34,11 +34,13 @@ def rows_of(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run DuckDB SQL over the raw tables of ``folder`` registered as views."""
+def duck_rows(folder: str, sql: str, views: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Run DuckDB SQL over the raw tables of ``folder`` and further Parquet folders registered as views."""
     con = duckdb.connect()
     for name in RAW_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for name, path in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     con.execute("SET TimeZone = 'UTC'")
     rel = con.sql(sql)
     cols = list(rel.columns)
@@ -74,7 +76,7 @@ def assert_same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9, a
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), f"{k}: {x} != {y}"
 
 
-def assert_matches_sql(df, folder: str, sql: str, **tol) -> None:
-    cols, expected = duck_rows(folder, sql)
+def assert_matches_sql(df, folder: str, sql: str, views: dict[str, str] | None = None, **tol) -> None:
+    cols, expected = duck_rows(folder, sql, views)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
     assert_same_rows(rows_of(df), expected, **tol)

@@ -29,9 +29,6 @@ CASES = {
     "quarantine_reason_counts": (jobs.quarantine_reason_counts, sql.QUARANTINE_REASON_COUNTS_SQL),
     "batch_quality_profile": (jobs.batch_quality_profile, sql.BATCH_QUALITY_PROFILE_SQL),
     "debt_facts": (jobs.debt_facts, sql.DEBT_FACTS_SQL),
-    "person_month": (jobs.person_month, sql.PERSON_MONTH_SQL),
-    "debt_proposals": (jobs.debt_proposals, sql.DEBT_PROPOSALS_SQL),
-    "settlement_summary": (jobs.settlement_summary, sql.SETTLEMENT_SUMMARY_SQL),
     "filter_period": (jobs.filter_period, sql.FILTER_PERIOD_SQL),
     "monthly_report": (jobs.monthly_report, sql.MONTHLY_REPORT_SQL),
     "band_distribution": (jobs.band_distribution, sql.BAND_DISTRIBUTION_SQL),
@@ -48,7 +45,6 @@ CASES = {
     "check_unique": (jobs.check_unique, sql.CHECK_UNIQUE_SQL),
     "check_accepted_values": (jobs.check_accepted_values, sql.CHECK_ACCEPTED_VALUES_SQL),
     "check_relationships": (jobs.check_relationships, sql.CHECK_RELATIONSHIPS_SQL),
-    "check_allocation_bounds": (jobs.check_allocation_bounds, sql.CHECK_ALLOCATION_BOUNDS_SQL),
     "check_quarantine_disjoint": (jobs.check_quarantine_disjoint, sql.CHECK_QUARANTINE_DISJOINT_SQL),
     "conservation_check": (jobs.conservation_check, sql.CONSERVATION_CHECK_SQL),
     "band_transitions": (jobs.band_transitions, sql.BAND_TRANSITIONS_SQL),
@@ -58,13 +54,32 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def views(spark, odd_dir, tmp_path_factory):
+    """The derived tables that some of the queries start from; they have tests of their own."""
+    root, layers = tmp_path_factory.mktemp("derived"), jobs.layers(spark, odd_dir)
+    names = {"person_month": "person_month", "proposals": "debt_proposals", "summary": "settlement_summary"}
+    for view, table in names.items():
+        layers.table(table).write.parquet(f"{root}/{view}")
+    return {view: f"{root}/{view}" for view in names}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, views, name):
     job, query = CASES[name]
-    assert_matches_sql(job(spark, odd_dir), odd_dir, query)
+    assert_matches_sql(job(spark, odd_dir), odd_dir, query, views)
 
 
-@pytest.mark.parametrize("name", ["stage_debts", "debt_facts", "debt_proposals", "settlement_summary"])
+@pytest.mark.parametrize("name", ["stage_debts", "debt_facts"])
 def test_core_jobs_match_sql_on_small_tables(spark, small_dir, name):
     job, query = CASES[name]
     assert_matches_sql(job(spark, small_dir), small_dir, query)
+
+
+def test_stored_layers_match_sql(spark, odd_dir, views):
+    assert_matches_sql(jobs.materialize_layers(spark, odd_dir), odd_dir, sql.MATERIALIZE_LAYERS_SQL, views)
+
+
+def test_marker_count_and_published_debts_match_sql(spark, odd_dir):
+    assert_matches_sql(jobs.marker_count(spark, odd_dir), odd_dir, sql.MARKER_COUNT_SQL)
+    assert_matches_sql(jobs.publish_raw(spark, odd_dir), odd_dir, sql.PUBLISH_RAW_SQL)

@@ -155,3 +155,9 @@ def test_allocation_is_proportional_and_capped(spark, capacity, expected):
     )
     got = [r[0] for r in df.select(allocate_proposal(F.col("cap"), F.col("total"), F.col("balance"))).collect()]
     assert got == pytest.approx(expected)
+
+
+def test_a_final_line_break_is_not_ignored(spark):
+    assert _values(spark, parse_money, ["1234\n", "1234"])[0] is None
+    assert _values(spark, parse_int32, ["12\n"]) == [None]
+    assert _values(spark, parse_period, ["2026-08-01\n"]) == [None]
