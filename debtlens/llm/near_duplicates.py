@@ -42,7 +42,7 @@ SLICE = 4096
 _random = np.random.Generator(np.random.PCG64(7))
 MULTIPLIERS = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _random.integers(0, 2**63, HASHES, dtype=np.uint64)
-_word_hashes = Remembered(xxhash.xxh3_64_intdigest)
+_word_hashes = Remembered(xxhash.xxh3_64_intdigest, 100_000)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

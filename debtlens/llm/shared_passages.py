@@ -35,7 +35,7 @@ MARGIN = 24
 #: The shortest stretch that is aligned, in words; longer passages may consist of several.
 STRETCH_WORDS = 12
 
-_word_hashes = Remembered(xxhash.xxh3_64_intdigest)
+_word_hashes = Remembered(xxhash.xxh3_64_intdigest, 100_000)
 
 
 def seeds(text: str) -> tuple[list[int], list[int]]:

@@ -15,6 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+#: Rows whose measurements a Python worker holds at once.
+PART_ROWS = 500
+
+
 def measure_texts(
     table: DataFrame, id_column: str, text_column: str, measure: Callable[[str], tuple], fields: str
 ) -> DataFrame:
@@ -28,10 +32,10 @@ def measure_texts(
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, PART_ROWS) for b in batches for at in range(0, b.num_rows, PART_ROWS)):
             rows = [measure(value.as_py() or "") for value in batch.column(1)]
-            columns = list(zip(*rows, strict=True)) if rows else [()] * (len(arrow) - 1)
-            arrays = [pa.array(v, type=f.type) for v, f in zip(columns, list(arrow)[1:], strict=True)]
+            columns = zip(zip(*rows, strict=True), list(arrow)[1:], strict=True)
+            arrays = [pa.array(values, type=field.type) for values, field in columns]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(arrow.field(0).type), *arrays], schema=arrow)
 
     return source.mapInArrow(run, schema)
@@ -64,7 +68,7 @@ def rewrite_texts(table: DataFrame, text_column: str, rewrite: Callable[[str], s
 class Remembered(dict):
     """Values of ``compute(key)``, remembered until ``most`` keys are held, then forgotten all at once."""
 
-    def __init__(self, compute: Callable[[str], object], most: int = 1_000_000) -> None:
+    def __init__(self, compute: Callable[[str], object], most: int = 300_000) -> None:
         self.compute, self.most = compute, most
 
     def __missing__(self, key: str) -> object:

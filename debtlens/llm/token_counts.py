@@ -76,7 +76,7 @@ def token_counter(path: str) -> Callable[[str], int]:
         """Tokens of a space and the word after it; a space after white space may join either side."""
         return UNSURE if not word or word[-1].isspace() else count_pieces(" " + word)
 
-    words = Remembered(count_word)
+    words = Remembered(count_word, 1_000_000)
 
     def count_part(text: str) -> int:
         first, *others = text.split(" ")

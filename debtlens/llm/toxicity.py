@@ -136,7 +136,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
     def terms_of(text: str) -> tuple[list[int]]:
         return (sorted(text_terms(map(buckets.__getitem__, set(text.split())))),)
 
-    buckets = Remembered(word_terms, 300_000)
+    buckets = Remembered(word_terms, 100_000)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
     terms = measure_texts(texts, "doc_id", "text", terms_of, "terms array<int>")
     terms = terms.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", F.explode("terms").alias("term")).persist()
