@@ -10,8 +10,9 @@ only these few rows are joined.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.indicators import (
@@ -126,13 +127,14 @@ def debt_proposals(admitted: DataFrame, forms: DataFrame, months: DataFrame) ->
 def summary_parts(sums: DataFrame) -> DataFrame:
     """What each person-month adds to each summary group: one row per creditor type of the person.
 
-    Columns: the summary keys, debt_rows, total_balance,
+    Columns: person_id, the summary keys, debt_rows, total_balance,
     current_instalment_total, proposed and commitment (its sum over debt rows).
     """
     parts = sums.filter(F.col("department").isNotNull()).select("*", F.explode("by_type").alias("t"))
     balance = (F.col("t.balance") * F.col("forms")).cast(TOTAL)
     rows = F.col("t.debts") * F.col("forms")
     return parts.select(
+        "person_id",
         "period",
         "department",
         "band",
@@ -145,6 +147,17 @@ def summary_parts(sums: DataFrame) -> DataFrame:
     )
 
 
+def _measures(people: Column) -> list[Column]:
+    """The measures of the settlement summary over ``summary_parts``."""
+    return [
+        people.alias("people"),
+        F.sum("total_balance").cast(TOTAL).alias("total_balance"),
+        F.sum("current_instalment_total").cast(TOTAL).alias("current_instalment_total"),
+        F.sum("proposed").alias("proposed_instalment_total"),
+        F.try_divide(F.sum("commitment"), F.sum("debt_rows").cast("double")).alias("mean_commitment_pct"),
+    ]
+
+
 def settlement_summary(sums: DataFrame) -> DataFrame:
     """People, debt, current and proposed instalments and mean commitment per
     period, department, band and creditor type.
@@ -152,13 +165,20 @@ def settlement_summary(sums: DataFrame) -> DataFrame:
     A person has one row in each group they reach, so people are rows; the mean
     commitment is over debt rows, so people with more debts weigh more.
     """
-    return summary_parts(sums).groupBy(*SUMMARY_KEYS).agg(
-        F.count(F.lit(1)).alias("people"),
-        F.sum("total_balance").cast(TOTAL).alias("total_balance"),
-        F.sum("current_instalment_total").cast(TOTAL).alias("current_instalment_total"),
-        F.sum("proposed").alias("proposed_instalment_total"),
-        F.try_divide(F.sum("commitment"), F.sum("debt_rows").cast("double")).alias("mean_commitment_pct"),
-    )
+    return summary_parts(sums).groupBy(*SUMMARY_KEYS).agg(*_measures(F.count(F.lit(1))))
+
+
+def summary_totals(sums: DataFrame) -> DataFrame:
+    """The settlement summary with all its subtotals per month.
+
+    A NULL department, band or creditor type means "all". People can't be added
+    up, since one person may have debts of several types: each total counts its
+    people anew.
+    """
+    period, *others = SUMMARY_KEYS
+    sets = [[period, *some] for n in range(len(others) + 1) for some in combinations(others, n)]
+    totals = summary_parts(sums).groupingSets(sets, *SUMMARY_KEYS).agg(*_measures(F.count_distinct("person_id")))
+    return totals.select(*SUMMARY_COLUMNS)
 
 
 def as_date(day: str | dt.date) -> dt.date:

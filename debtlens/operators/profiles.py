@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.functions.normalize import clean_id
@@ -306,3 +306,21 @@ def person_history(person_month: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         F.lag("band").over(w).alias("previous_band"),
         change.alias("band_change"),
     )
+
+
+def explain_orphans(orphans: DataFrame, valid_forms: DataFrame, form_quarantine: DataFrame) -> DataFrame:
+    """Why each admitted debt without a valid form has none.
+
+    ``cause`` is 'other_spelling' if a valid form's person id differs only in case
+    or white space (``form_person_id`` names it, the smallest if there are
+    several), 'invalid_form' if the person's forms were all rejected, else 'no_form'.
+    """
+
+    def bare(person_id: str) -> Column:
+        return F.nullif(F.lower(F.regexp_replace(person_id, r"(?U)\s+", "")), F.lit(""))
+
+    spelled = valid_forms.groupBy(bare("person_id").alias("bare_id")).agg(F.min("person_id").alias("form_person_id"))
+    rejected = form_quarantine.select("person_id").dropna().distinct().withColumn("rejected", F.lit(True))
+    found = orphans.withColumn("bare_id", bare("person_id")).join(spelled, "bare_id", "left").join(rejected, "person_id", "left")
+    cause = F.when(F.col("form_person_id").isNotNull(), "other_spelling").when(F.col("rejected"), "invalid_form")
+    return found.select("debt_id", "person_id", "creditor", "balance", cause.otherwise("no_form").alias("cause"), "form_person_id")

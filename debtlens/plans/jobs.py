@@ -354,3 +354,12 @@ def quarantine_by_round(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_history(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.person_history(layers(spark, folder).person_month)
+
+
+def summary_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.summary_totals(layers(spark, folder).person_month_sums)
+
+
+def explain_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    lay = layers(spark, folder)
+    return profiles.explain_orphans(lay.orphan_debts, lay.valid_forms, lay.form_quarantine)

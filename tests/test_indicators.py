@@ -118,3 +118,32 @@ def test_horizon_of_very_large_amounts(spark):
 
     row = settlement_horizon(layers(spark, forms, debts).person_month).first()
     assert row.total_debt > Decimal(10) ** 17 and row.months_to_settle == 13
+
+
+def test_totals_count_people_once(spark, odd_dir):
+    lay = jobs.layers(spark, odd_dir)
+    people = defaultdict(set)
+    for r in lay.debt_proposals.select("person_id", "period", "department", "band", "creditor_type").collect():
+        for mask in range(8):
+            people[(r.period, *(v if mask >> i & 1 else None for i, v in enumerate(r[2:])))].add(r.person_id)
+    totals = jobs.summary_totals(spark, odd_dir)
+    assert {tuple(r)[:4]: r.people for r in totals.collect()} == {k: len(v) for k, v in people.items()}
+    assert_same_rows(rows_of(totals.dropna()), rows_of(lay.settlement_summary))
+
+
+def test_orphans_are_explained(spark):
+    forms = [
+        ("f.csv", "sv 1", "2026-08-01", "Saúde", "4000", "1500"),
+        ("f.csv", "SV\u00a01", "2026-08-01", "Saúde", "4000", "1500"),
+        ("f.csv", "SV2", "2026-08-01", "Saúde", "n/d", "1500"),
+    ]
+    debts = [("d.json", f"D{i}", f"SV{i}", "A", "banco", "10", "1", "1") for i in (1, 2, 3)]
+    lay = layers(spark, forms, debts)
+    from debtlens.operators.profiles import explain_orphans
+
+    found = explain_orphans(lay.orphan_debts, lay.valid_forms, lay.form_quarantine).collect()
+    assert {(r.debt_id, r.cause, r.form_person_id) for r in found} == {
+        ("D1", "other_spelling", "SV\u00a01"),
+        ("D2", "invalid_form", None),
+        ("D3", "no_form", None),
+    }
