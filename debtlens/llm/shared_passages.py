@@ -163,7 +163,8 @@ def shared_passages(documents: DataFrame, least_words: int = 50, percent: int =
     places = found.select("doc_id", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
     places = places.select("doc_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
     ends = [f(F.struct("doc_id", "at")).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))]
-    shared = places.groupBy("seed").agg(*ends).filter("low.doc_id <> high.doc_id")
+    # Stored, so that the join below is planned on its own and a very common seed's rows can be split over tasks.
+    shared = stored(places.groupBy("seed").agg(*ends).filter("low.doc_id <> high.doc_id"), "shared")
     witness = F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low"))
     matches = places.join(shared, "seed").select("doc_id", "at", witness.alias("w"))
     matches = matches.select("doc_id", "at", F.col("w.doc_id").alias("witness"), F.col("w.at").alias("witness_at"))
