@@ -9,6 +9,8 @@ text columns only, so a typed value can never sneak past the staging rules.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NullType, StringType
 
@@ -22,14 +24,18 @@ def require_text(df: DataFrame) -> None:
         raise TypeError(f"raw tables accept text columns only; got {', '.join(bad)}")
 
 
-def publish(spark: SparkSession, df: DataFrame, root: str, name: str, clock: Clock = utc_now) -> DataFrame:
+def publish(
+    spark: SparkSession, df: DataFrame, root: str, name: str, clock: Clock = utc_now, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace the published table ``name`` under ``root`` with ``df`` and return it read back.
 
+    Readers of one value of the columns ``partition_by`` don't scan the others.
+
     The result is also registered as the session view ``name``.
     """
     table = VersionedTable(spark, f"{root.rstrip('/')}/{name}", clock)
-    table.overwrite(df)
-    current = table.read()
+    table.overwrite(df, partition_by=partition_by)
+    current = table.read().select(*df.columns)
     current.createOrReplaceTempView(name)
     return current
 

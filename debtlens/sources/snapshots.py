@@ -124,11 +124,11 @@ class VersionedTable:
         found = [c.version for c in self.commits() if c.tag == tag]
         return found[-1] if found else None
 
-    def _commit(self, df: DataFrame, mode: str, tag: str | None = None) -> int:
+    def _commit(self, df: DataFrame, mode: str, tag: str | None = None, partition_by: Sequence[str] = ()) -> int:
         location = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{location}"
         try:
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         except Exception:
             remove_own_folder(self.spark, path)
             raise
@@ -142,9 +142,9 @@ class VersionedTable:
                 return version
             version += 1
 
-    def overwrite(self, df: DataFrame, tag: str | None = None) -> int:
+    def overwrite(self, df: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> int:
         """Commit a version holding only ``df``'s rows; earlier versions stay readable."""
-        return self._commit(df, "overwrite", tag)
+        return self._commit(df, "overwrite", tag, partition_by)
 
     def append(self, df: DataFrame, tag: str | None = None) -> int:
         """Commit a version holding the previous version's rows plus ``df``'s, without deduplication."""

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import re
 
+from debtlens.operators.facts import filter_period
 from debtlens.plans import jobs
+from debtlens.plans.layers import materialize_layers
+from debtlens.sources import tables
 from debtlens.sources.snapshots import VersionedTable
 
 
@@ -37,3 +40,11 @@ def test_as_of_reads_only_its_version_chain(spark, scratch):
     files = t.read(0).inputFiles()
     assert files and all(f"/{first}/" in f for f in files)
     assert len(t.read(2).inputFiles()) > len(files)
+
+
+def test_a_report_reads_one_month_of_the_stored_summary(spark, small_dir, scratch):
+    stored = materialize_layers(spark, tables.raw_forms(spark, small_dir), tables.raw_debts(spark, small_dir), scratch)
+    summary = stored["settlement_summary"]
+    month = filter_period(summary, "2026-08-01")
+    assert "PartitionFilters: [isnotnull(period" in _plan(month)
+    assert month.count() == jobs.filter_period(spark, small_dir).count() < summary.count()
