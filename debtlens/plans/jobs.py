@@ -14,7 +14,7 @@ from debtlens.operators import approx, checks, columns, facts, profiles
 from debtlens.operators.layers import Layers
 from debtlens.operators.stage import admitted_rule, quarantined_rule
 from debtlens.policy import DEFAULT_POLICY, Policy
-from debtlens.session import workspace
+from debtlens.session import stored, workspace
 from debtlens.sources import tables
 
 
@@ -23,13 +23,6 @@ def layers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) ->
     return Layers(tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), policy)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """A table that several readers share, written once as Parquet to the checkpoint folder and read back."""
-    path = workspace(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # Normalisation lookups ------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -49,3 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for one run's tables under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/debtlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table written as Parquet to the checkpoint folder and read back, which cuts its lineage."""
+    path = workspace(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
