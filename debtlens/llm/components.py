@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debtlens.session import workspace
-
-
-def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """The table written as Parquet to the shared checkpoint folder and read back, which cuts its lineage."""
-    path = workspace(table.sparkSession, purpose)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+from debtlens.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = F.arrays_zip("item_words", F.slice("words", F.col("at"), WINDOW).alias("doc_words"))
     pairs = F.transform(pairs, lambda p: F.struct(p["item_words"].alias("item"), p["doc_words"].alias("doc")))
     slots = F.filter(pairs, lambda p: p["item"].startswith(NUMBER) | p["item"].startswith(NAME) | p["item"].isin(UNITS))
-    found = found.select(F.col("id").alias("doc_id"), "item_id", "at", (F.col("at") - F.col("item_at")).alias("shift"), slots.alias("slots"))
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    found = found.select(F.col("id").alias("doc_id"), "item_id", "at", shift, slots.alias("slots"))
 
     aligned = found.groupBy("doc_id", "item_id", "shift").agg(
         F.count_distinct("at").alias("n_windows"),

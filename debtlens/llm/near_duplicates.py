@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debtlens.llm.components import connected_components, stored
+from debtlens.llm.components import connected_components
 from debtlens.llm.texts import Remembered, measure_texts
+from debtlens.session import stored
 
 HASHES, BANDS, BAND_ROWS = 128, 32, 4
 #: Pairs estimated this far below the least similarity are not confirmed: about six standard deviations.
@@ -181,7 +182,8 @@ def _links(classes: DataFrame, documents: DataFrame, percent: int, width: int) -
     placed = salted.join(sizes, ["head", "salt"]).select("head", "doc_id", "k", block)
     other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("k") - 1, F.lit(0)))).alias("other")
     placed = placed.select("head", "doc_id", "k", "block", other).filter("k = 1 or other <> block")
-    places = placed.select("doc_id", F.struct("head", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).alias("g"))
+    pair = F.struct("head", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    places = placed.select("doc_id", pair.alias("g"))
 
     texts = documents.select("doc_id", "text").join(classes.select("doc_id", "planes"), "doc_id")
     rows = texts.join(places, "doc_id").select("g", "doc_id", "planes", "text")

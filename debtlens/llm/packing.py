@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from debtlens.llm.components import stored
 from debtlens.llm.texts import Remembered, measure_texts
 from debtlens.llm.token_counts import byte_letters
+from debtlens.session import stored
 
 #: Pieces that one task packs; only the last sequence of a task can be left with much room.
 PIECES_PER_TASK = 16_384

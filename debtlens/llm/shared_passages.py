@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debtlens.llm.components import stored
 from debtlens.llm.near_duplicates import mixed
 from debtlens.llm.texts import Remembered, measure_texts
+from debtlens.session import stored
 
 #: Words in a seed, and the number of neighbouring windows of which one is a seed.
 SEED_WORDS, SEED_RUN = 5, 16

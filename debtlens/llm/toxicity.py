@@ -83,7 +83,14 @@ class Model:
 
 
 def fit_machine(
-    documents: list[list[int]], labels: list[int], terms: int, factors: int = 4, epochs: int = 40, rate: float = 0.2, decay: float = 1e-4, toxic_weight: float = 4.0
+    documents: list[list[int]],
+    labels: list[int],
+    terms: int,
+    factors: int = 4,
+    epochs: int = 40,
+    rate: float = 0.2,
+    decay: float = 1e-4,
+    toxic_weight: float = 4.0,
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Bias, weights and vectors fitted to documents given as lists of term rows, by adaptive gradient steps.
 

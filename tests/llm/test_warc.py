@@ -49,10 +49,12 @@ def test_filters_are_decided_on_headers(spark, scratch, capsys):
 
 def test_plain_and_foreign_archives(spark, scratch):
     """Uncompressed records and ordinary gzip members, without the field that tells their length, are read too."""
-    row = dict.fromkeys(W.HEADERS) | {"record_type": "response", "record_id": "<urn:x:1>", "payload": b"text\r\n\r\nmore", "payload_bytes": None}
+    row = dict.fromkeys(W.HEADERS) | {"record_type": "response", "payload": b"text\r\n\r\nmore", "payload_bytes": None}
     plain = b"".join(gzip.decompress(W.encoded_record(row | {"record_id": f"<urn:x:{i}>"}, "now")) for i in range(3))
     (Path(scratch) / "plain.warc").write_bytes(plain)
-    (Path(scratch) / "members.warc.gz").write_bytes(b"".join(gzip.compress(plain[i : i + len(plain) // 3]) for i in (0, len(plain) // 3, 2 * len(plain) // 3)))
+    size = len(plain) // 3
+    members = b"".join(gzip.compress(plain[at : at + size]) for at in (0, size, 2 * size))
+    (Path(scratch) / "members.warc.gz").write_bytes(members)
     rows = W.read_archives(spark, scratch).collect()
     assert sorted(r.record_id for r in rows) == sorted(f"<urn:x:{i}>" for i in (0, 0, 1, 1, 2, 2))
     assert {bytes(r.payload) for r in rows} == {b"text\r\n\r\nmore"}
