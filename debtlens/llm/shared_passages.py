@@ -92,24 +92,52 @@ def best_chain(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def neighbourhoods(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """The matches, ascending, in groups; two that follow one another without a long gap are in one group."""
+    group = list(range(len(matches)))
+
+    def first(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    for i, (x, y) in enumerate(matches):
+        j = i - 1
+        while j >= 0 and x - matches[j][0] <= LONGEST_GAP + SEED_WORDS:
+            if matches[j][0] < x and 0 < y - matches[j][1] <= LONGEST_GAP + SEED_WORDS:
+                group[first(i)] = first(j)
+            j -= 1
+    found: dict[int, list[tuple[int, int]]] = {}
+    for i, match in enumerate(matches):
+        found.setdefault(first(i), []).append(match)
+    return list(found.values())
+
+
 def stretches(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Chained stretches (start, end, witness start, witness end) without long gaps, until no two matches chain."""
-    found, left = [], sorted(set(matches))
-    while left:
-        chain = best_chain(left)
-        if len(chain) == 1:  # then no two of the matches left follow one another
-            break
-        start = 0
-        for i in range(1, len(chain) + 1):
-            if i < len(chain):
-                across, up = chain[i][0] - chain[i - 1][0], chain[i][1] - chain[i - 1][1]
-            if i == len(chain) or max(across, up) > LONGEST_GAP + SEED_WORDS:
-                (x, y), (u, v) = chain[start], chain[i - 1]
-                found.append((x, u + SEED_WORDS, y, v + SEED_WORDS))
-                start = i
-        low, high = chain[0], chain[-1]
-        used = set(chain)
-        left = [m for m in left if m not in used and not (low[0] <= m[0] <= high[0])]
+    """Chained stretches (start, end, witness start, witness end) without long gaps, until no two matches chain.
+
+    What lies in a gap between two stretches may belong to a passage that the
+    witness has elsewhere, so only matches inside a stretch are used up.
+    """
+    found = []
+    for left in neighbourhoods(sorted(set(matches))):
+        while len(left) > 1:
+            chain = best_chain(left)
+            if len(chain) == 1:  # then no two of the matches left follow one another
+                break
+            parts = [[chain[0]]]
+            for last, match in zip(chain, chain[1:], strict=False):
+                if max(match[0] - last[0], match[1] - last[1]) > LONGEST_GAP + SEED_WORDS:
+                    parts.append([])
+                parts[-1].append(match)
+            parts = [part for part in parts if len(part) > 1] or parts
+            used, inside = {match for part in parts for match in part}, set()
+            for part in parts:
+                (x, y), (u, v) = part[0], part[-1]
+                if u + SEED_WORDS - x >= STRETCH_WORDS:
+                    found.append((x, u + SEED_WORDS, y, v + SEED_WORDS))
+                    inside.update(range(x, u + 1))
+            left = [m for m in left if m not in used and m[0] not in inside]
     return found
 
 
@@ -176,9 +204,8 @@ def shared_passages(documents: DataFrame, least_words: int = 50, percent: int =
         cuts = []
         for witness, pairs in rows.items():
             for x, u, y, v in stretches(pairs):
-                if u - x >= STRETCH_WORDS:
-                    part = {"doc_id": doc_id, "witness": witness, "start": x, "end": u}
-                    cuts += [part | {"owner": doc_id, "from": x, "to": u}, part | {"owner": witness, "from": y, "to": v}]
+                part = {"doc_id": doc_id, "witness": witness, "start": x, "end": u}
+                cuts += [part | {"owner": doc_id, "from": x, "to": u}, part | {"owner": witness, "from": y, "to": v}]
         return pa.Table.from_pylist(cuts, schema=cut_schema)
 
     columns = ("doc_id", "witness", "start", "end", "owner", "from", "to")

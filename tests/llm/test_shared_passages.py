@@ -35,6 +35,19 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark):
     assert {r.doc_id: (r.start_word, r.n_words) for r in found if r.doc_id < 3} == {i: expected[i] for i in range(3)}
 
 
+def test_passages_in_another_order(spark):
+    rng = random.Random(10)
+    first, second, moved = (some_words(n, rng) for n in (200, 200, 60))
+    texts = {
+        1: " ".join(first + some_words(40, rng) + moved + some_words(40, rng) + second),
+        2: " ".join(moved + some_words(40, rng) + first + some_words(140, rng) + second),
+    }
+    found = P.shared_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.start_word, r.n_words) for r in found} == {
+        (1, 0, 200), (1, 240, 60), (1, 340, 200), (2, 0, 60), (2, 100, 200), (2, 440, 200)
+    }
+
+
 def plain_best(matches: list[tuple[int, int]]) -> float:
     scores: list[float] = []
     matches = sorted(matches)
