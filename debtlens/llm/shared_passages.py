@@ -3,8 +3,11 @@
 1. Each text is reduced to seeds: of every run of neighbouring word windows the
    one with the smallest hash. Equal stretches of text choose equal seeds.
 2. A seed found in several documents ties each of them to one witness, the
-   smallest such document (for that one itself: the largest). So the number of
-   matches stays that of the seeds, however common a passage is.
+   smallest such document (for that one itself: the largest). Pairs of close
+   seeds are tied in the same way: a single seed may be an ordinary phrase that
+   leads to a smaller document without the passage, a pair is long enough to
+   be aligned by itself. So the number of matches stays that of the seeds,
+   however common a passage is.
 3. A document's matches with a witness are chained: in both texts they must
    follow one another, and skipped words cost. A Fenwick tree finds the best
    chain in n log n steps.
@@ -61,6 +64,22 @@ def seeds(text: str) -> tuple[list[int], list[int]]:
     return windows[chosen].view(np.int64).tolist(), chosen.tolist()
 
 
+def seeds_and_pairs(text: str) -> tuple[list[int], list[int], list[int]]:
+    """Keys of a text's seeds and of its seed pairs, with the first words of their first and last seed.
+
+    A seed is paired with the next one that makes a stretch of at least
+    ``STRETCH_WORDS`` words with it. Pairs overlap, so they cover a text from its
+    first to its last seed.
+    """
+    hashes, places = seeds(text)
+    at, keys = np.array(places, np.int64), np.array(hashes, np.int64).view(np.uint64)
+    partner = np.searchsorted(at, at + (STRETCH_WORDS - SEED_WORDS))
+    paired = partner < len(at)
+    partner = partner[paired]
+    pairs = mixed(mixed(keys[paired]) + keys[partner])
+    return hashes + pairs.view(np.int64).tolist(), places + at[paired].tolist(), places + at[partner].tolist()
+
+
 def best_chain(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The chain of matches (x, y), ascending in both, with the most matched words less the cost of gaps.
 
@@ -187,20 +206,23 @@ def shared_passages(documents: DataFrame, least_words: int = 50, percent: int =
     doc_id and text are ignored.
     """
     documents = documents.filter("doc_id is not null").select("doc_id", "text")
-    found = stored(measure_texts(documents, "doc_id", "text", seeds, "seeds array<long>, places array<int>"), "seeds")
-    places = found.select("doc_id", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
-    places = places.select("doc_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
-    ends = [f(F.struct("doc_id", "at")).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))]
+    fields = "seeds array<long>, places array<int>, ends array<int>"
+    found = stored(measure_texts(documents, "doc_id", "text", seeds_and_pairs, fields), "seeds")
+    places = found.select("doc_id", F.explode(F.arrays_zip("seeds", "places", "ends")).alias("s"))
+    places = places.select("doc_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"), F.col("s.ends").alias("last"))
+    ends = [f(F.struct("doc_id", "at", "last")).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))]
     # Stored, so that the join below is planned on its own and a very common seed's rows can be split over tasks.
     shared = stored(places.groupBy("seed").agg(*ends).filter("low.doc_id <> high.doc_id"), "shared")
     witness = F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low"))
-    matches = places.join(shared, "seed").select("doc_id", "at", witness.alias("w"))
-    matches = matches.select("doc_id", "at", F.col("w.doc_id").alias("witness"), F.col("w.at").alias("witness_at"))
+    matches = places.join(shared, "seed").select("doc_id", "at", "last", witness.alias("w"))
+    witness = [F.col("w.doc_id").alias("witness"), F.col("w.at").alias("witness_at"), F.col("w.last").alias("witness_last")]
+    matches = matches.select("doc_id", "at", "last", *witness)
 
     def chain(group: pa.Table) -> pa.Table:
         doc_id, rows = group.column("doc_id")[0].as_py(), {}
-        for witness, x, y in zip(*(group.column(c).to_pylist() for c in ("witness", "at", "witness_at")), strict=True):
-            rows.setdefault(witness, []).append((x, y))
+        sides = ("witness", "at", "witness_at", "last", "witness_last")
+        for witness, x, y, u, v in zip(*(group.column(c).to_pylist() for c in sides), strict=True):
+            rows.setdefault(witness, []).extend(((x, y), (u, v)))
         cuts = []
         for witness, pairs in rows.items():
             for x, u, y, v in stretches(pairs):

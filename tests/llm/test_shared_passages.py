@@ -48,6 +48,15 @@ def test_passages_in_another_order(spark):
     }
 
 
+def test_passage_whose_phrases_are_common(spark):
+    rng = random.Random(11)
+    passage = some_words(56, rng)
+    texts = {i: " ".join(some_words(40, rng) + passage[i : i + 5] + some_words(40, rng)) for i in range(52)}
+    texts |= {i: " ".join(some_words(40, rng) + passage + some_words(40, rng)) for i in (900, 901)}
+    found = P.shared_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.start_word, r.n_words, tuple(r.witnesses)) for r in found} == {(900, 40, 56, (901,)), (901, 40, 56, (900,))}
+
+
 def plain_best(matches: list[tuple[int, int]]) -> float:
     scores: list[float] = []
     matches = sorted(matches)
