@@ -10,7 +10,6 @@ fields of an OpenSSH key) or a token whose header names its signature method.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from typing import NamedTuple
@@ -24,8 +23,11 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Base64 of bytes that begin as an ASN.1 sequence or an OpenSSH key do; lines may be folded.
-KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC)[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Where base64 of bytes begins that start as an ASN.1 sequence or an OpenSSH key do.
+KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC)(?=[A-Za-z0-9+/]{20})")
+#: One line of folded base64, and the padding at its end.
+KEY_LINE = re.compile(r"(?:\r?\n)?([A-Za-z0-9+/]+)")
+PADDING = re.compile(r"={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "key", "signed")
@@ -94,13 +96,60 @@ def is_signed_token(candidate: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
-def _decoded(candidate: str) -> bytes:
-    """The bytes behind folded base64; nothing if it is not base64."""
-    joined = "".join(candidate.split()).rstrip("=")
-    try:
-        return base64.b64decode(joined + "=" * (-len(joined) % 4), validate=True)
-    except binascii.Error:
-        return b""
+def _decoded(joined: str) -> bytes:
+    """The bytes behind base64 without padding; a last letter that completes no byte is left out."""
+    joined = joined[: len(joined) - (len(joined) % 4 == 1)]
+    return base64.b64decode(joined + "=" * (-len(joined) % 4))
+
+
+def _key_size(head: bytes) -> int | None:
+    """How many bytes an ASN.1 private key takes by its first bytes; None if these open no such key."""
+    wide = head[1] & 0x7F if head[1] & 0x80 else 0
+    size = int.from_bytes(head[2 : 2 + wide], "big") if wide else head[1]
+    opens = wide <= 4 and head[2 + wide : 5 + wide] in (b"\2\1\0", b"\2\1\1")
+    return 2 + wide + size if opens else None
+
+
+def _openssh_size(data: bytes) -> int:
+    """How many bytes an OpenSSH key takes by its length fields; all there are if it is cut off."""
+    at, fields = len(OPENSSH), 3
+    while fields and at < len(data):
+        at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields - 1
+    fields = int.from_bytes(data[at : at + 4], "big") + 1  # the public keys and the private part
+    at += 4
+    while fields and at < len(data):
+        at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields - 1
+    return min(at, len(data))
+
+
+def encoded_keys(text: str) -> list[tuple[int, int]]:
+    """Start and end of each private key in base64, also folded; letters that follow its last byte aren't part of it."""
+    found, over = [], 0
+    for m in KEY.finditer(text):
+        start = m.start()
+        if start < over:
+            continue
+        openssh = m[0][0] == "b"
+        size = None if openssh else _key_size(_decoded(text[start : start + 20]))
+        if size is None and not openssh:
+            continue
+        wanted = len(text) if size is None else (4 * size + 2) // 3
+        lines, end = [], start
+        while wanted > 0 and (line := KEY_LINE.match(text, end)):
+            lines.append(line[1][:wanted])
+            end = line.start(1) + len(lines[-1])
+            wanted -= len(lines[-1])
+        data = _decoded("".join(lines))
+        if openssh:
+            wanted = (4 * _openssh_size(data) + 2) // 3
+            end = start
+            while wanted > 0 and (line := KEY_LINE.match(text, end)):
+                end = min(line.end(), line.start(1) + wanted)
+                wanted -= end - line.start(1)
+        if is_private_key(data):
+            over = PADDING.match(text, end).end()
+            found.append((start, over))
+    return found
 
 
 def find_secrets(text: str) -> list[Finding]:
@@ -111,7 +160,7 @@ def find_secrets(text: str) -> list[Finding]:
         found.append(Finding(m.start(), 2, m.end(), m.start()))
         if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.append(Finding(m.start(), 3, m.end(), m.start()))
-    found += [Finding(m.start(), 3, m.end(), m.start()) for m in KEY.finditer(text) if is_private_key(_decoded(m[0]))]
+    found += [Finding(start, 3, end, start) for start, end in encoded_keys(text)]
     found += [Finding(m.start(), 4, m.end(), m.start()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(found)
 

@@ -51,6 +51,19 @@ def test_keys_are_confirmed_by_their_structure():
     assert S.is_private_key(S.OPENSSH + (size + b"none") * 3 + (1).to_bytes(4, "big") + b"rest")
 
 
+def test_keys_end_where_their_bytes_do():
+    for size in range(3):  # with every length of padding, which is left out
+        key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes(range(1, 40))) for _ in range(8)) + der(2, b"\1" * (9 + size)))
+        plain = base64.b64encode(key).decode().rstrip("=")
+        text = f"PRIVATE_KEY={plain}\nDB_HOST=nowhere\n{plain[:64]}\r\n{plain[64:]}\n{plain}\nMore"
+        places = [(f.start, f.end) for f in S.find_secrets(text) if S.KINDS[f.kind] == "key"]
+        assert [text[a:b].replace("\r\n", "") for a, b in places] == [plain] * 3
+        assert S.mask_secrets(text) == "PRIVATE_KEY=[secret]\nDB_HOST=nowhere\n[secret]\n[secret]\nMore"
+    part = (4).to_bytes(4, "big") + b"none"
+    openssh = base64.b64encode(S.OPENSSH + part * 3 + (1).to_bytes(4, "big") + part * 2).decode().rstrip("=")
+    assert S.mask_secrets(f"{openssh}\nDB_HOST=nowhere") == "[secret]\nDB_HOST=nowhere"
+
+
 def test_signed_tokens_need_a_method():
     assert kinds(made_up_token({"alg": "HS256"})) == ["signed"]
     assert kinds(made_up_token({"typ": "none"})) == []
