@@ -52,34 +52,70 @@ NEIGHBOURS, SIBLINGS = 1, 1
 
 
 class Block(NamedTuple):
-    """A block of text, the number of its characters in links, and the open elements around it as (number, weight)."""
+    """A block of text, the number of its characters in links, the open elements around it, and what speaks for these."""
 
     text: str
     linked: int
-    around: tuple[tuple[int, int], ...]
+    around: tuple[int, ...]
     element: str
+    weight: int
+    in_list: bool
 
 
-def element_weight(tag: str, attributes: str, inside_content: bool) -> int:
-    """How much an element speaks for content (positive) or boilerplate (negative)."""
-    weight = ELEMENT_WEIGHTS.get(tag, 0)
+class Element(NamedTuple):
+    """An open element: its tag, number, own weight and the weight of its names."""
+
+    tag: str
+    number: int
+    weight: int
+    names: int
+
+
+def element_weight(tag: str, attributes: str, inside_content: bool) -> tuple[int, int]:
+    """How much an element and its names speak for content (positive) or boilerplate (negative)."""
+    weight, named = ELEMENT_WEIGHTS.get(tag, 0), 0
     if tag == "header" and inside_content:
         weight = 0  # the head of an article holds its title
     if attributes:
         names = {w.lower() for found in NAMES.findall(attributes) for w in WORD.findall("".join(found))}
         if names & BOILERPLATE_NAMES and not (inside_content and names & {"header"} and not names & BOILERPLATE_NAMES - {"header"}):
-            weight -= 30
+            named = -30
         elif names & CONTENT_NAMES:
-            weight += 3
+            named = 3
         if HIDDEN.search(attributes):
             weight -= 30
-    return weight
+    return weight, 0 if tag in ("html", "body") else named
+
+
+def article_holders(blocks: list[Block], around: list[list[Element]]) -> set[int]:
+    """The elements around the longest article and the longest main element; their names don't tell what these are."""
+    length: dict[tuple[str, int], int] = {}
+    outer: dict[tuple[str, int], tuple[list[Element], int]] = {}
+    for block, elements in zip(blocks, around, strict=True):
+        for depth, element in enumerate(elements):
+            if element.tag in ("article", "main"):
+                key = element.tag, element.number
+                length[key] = length.get(key, 0) + len(block.text)
+                outer[key] = elements, depth
+    found = set()
+    for tag in ("article", "main"):
+        if longest := max((key for key in length if key[0] == tag), key=length.__getitem__, default=None):
+            elements, depth = outer[longest]
+            found.update(e.number for e in elements[:depth])
+    return found
+
+
+def surroundings(around: list[Element], holders: set[int]) -> int:
+    """What the elements around a block say: each by its kind, and the nearest one with a telling name by that."""
+    names = next((e.names for e in reversed(around) if e.names and e.number not in holders), 0)
+    return sum(e.weight for e in around) + names
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks of text of a page in their order; markup may be broken or cut off."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = []  # tag, number, weight
+    stack: list[Element] = []
+    around: list[list[Element]] = []  # of each block
     parts: list[str] = []
     linked = links = number = at = 0
 
@@ -87,7 +123,9 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, tuple((n, w) for _, n, w in stack), stack[-1][0] if stack else ""))
+            in_list = any(e.tag in ("li", "dt", "dd") for e in stack)
+            blocks.append(Block(text, linked, tuple(e.number for e in stack), stack[-1].tag if stack else "", 0, in_list))
+            around.append(stack[:])
         parts.clear()
         linked = 0
 
@@ -113,25 +151,27 @@ def page_blocks(html: str) -> list[Block]:
         elif tag not in INLINE:
             close_block()
             if ends:
-                if any(open_tag == tag for open_tag, _, _ in stack):
-                    while stack.pop()[0] != tag:
+                if any(e.tag == tag for e in stack):
+                    while stack.pop().tag != tag:
                         pass
                 continue
-            while stack and stack[-1][0] in SOON_OVER:
+            while stack and stack[-1].tag in SOON_OVER:
                 stack.pop()
-            while stack and stack[-1][0] in ITEMS.get(tag, ()):
+            while stack and stack[-1].tag in ITEMS.get(tag, ()):
                 stack.pop()
             number += 1
-            inside_content = any(t in ("article", "main") for t, _, _ in stack)
-            stack.append((tag, number, element_weight(tag, attributes, inside_content)))
+            inside_content = any(e.tag in ("article", "main") for e in stack)
+            stack.append(Element(tag, number, *element_weight(tag, attributes, inside_content)))
     close_block()
-    return blocks
+    holders = article_holders(blocks, around)
+    return [b._replace(weight=surroundings(e, holders)) for b, e in zip(blocks, around, strict=True)]
 
 
 def block_weight(block: Block) -> int:
     """What speaks for content, less what speaks for boilerplate."""
     words = block.text.count(" ") + 1
-    weight = sum(w for _, w in block.around) + (4 if words >= 20 else 1 if words >= 8 else -1)
+    # Items of a list are short in articles too, so they follow the text around them.
+    weight = block.weight + (4 if words >= 20 else 1 if words >= 8 else 0 if block.in_list else -1)
     if 2 * block.linked > len(block.text):
         weight -= 5
     return weight + (2 if block.element == "h1" else 0)
@@ -182,7 +222,7 @@ def main_text(html: str) -> str:
     edges = [(i - 1, i, NEIGHBOURS) for i in range(1, len(blocks))]
     last_below: dict[int, int] = {}
     for i, block in enumerate(blocks):
-        parent = block.around[-2][0] if len(block.around) > 1 else 0
+        parent = block.around[-2] if len(block.around) > 1 else 0
         if parent in last_below:
             edges.append((last_below[parent], i, SIBLINGS))
         last_below[parent] = i

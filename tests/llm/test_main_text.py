@@ -25,6 +25,23 @@ def test_page_without_an_article_element():
     assert M.main_text(page) == f"{LONG}\n\nShort.\n\n{LONG}"
 
 
+def test_names_around_the_article_do_not_count():
+    for outer in ('<body class="has-sidebar">', '<body><div class="custom-header">', '<body><div id="page" class="comments-open">'):
+        page = f"<html class=search>{outer}<div class=menu>Home News</div><article><p>{LONG}</p></article><div class=sidebar>{LONG}</div>"
+        assert M.main_text(page) == LONG
+    page = f"<body><article><p>{LONG} {LONG}</p></article><div class=related><article><p>{LONG}</p></article></div>"
+    assert M.main_text(page) == f"{LONG} {LONG}"
+    page = f"<body><div class=comments-open><div class=post><p>{LONG}</p></div><div class=comment>{LONG}</div></div>"
+    assert M.main_text(page) == LONG
+
+
+def test_short_lists_stay_in_their_text():
+    items = ["Two eggs", "Some flour", "A little salt", "Cold milk"]
+    page = f"<div><p>{LONG}</p><ul>{''.join(f'<li>{i}</li>' for i in items)}</ul><p>{LONG}</p></div>"
+    menu = "<ul><li><a href=a>Home</a></li><li><a href=b>News</a></li><li><a href=c>More</a></li></ul>"
+    assert M.main_text(f"<body>{menu}{page}") == "\n\n".join([LONG, *items, LONG])
+
+
 def test_broken_pages():
     assert M.main_text("") == "" and M.main_text("<") == "" and M.main_text("<article><p>a < b</p") == "a < b"
     assert M.main_text("<article><p>whole</p><div class='x") == "whole"
