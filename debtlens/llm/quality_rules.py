@@ -30,7 +30,8 @@ RULES: dict[str, str] = {
     "duplicate_lines": "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines",
     "capitals": "2 * n_capital_words > n_words",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
-    "few_distinct_words": "10 * n_distinct_words < n_words and n_words < 5000",
+    # Long texts repeat more of their words, so from 5000 words on the bound grows with the square root.
+    "few_distinct_words": "10 * n_distinct_words < n_words and n_distinct_words * n_distinct_words < 50 * n_words",
 }
 #: Rules that every policy contains.
 BASE_RULES = ("few_words", "repeated_windows")

@@ -47,3 +47,12 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in judged if r.n_words == 0} == {1, 2, 3}
     assert {r.doc_id for r in judged if not r.base_failed} == {6}
     assert Q.judged_documents(empty_documents(spark)).count() == 0
+
+
+def test_few_distinct_words_at_every_length(spark):
+    rng = random.Random(5)
+    texts = {n: " ".join(f"word{rng.randrange(100)}" for _ in range(n)) for n in (4999, 5000, 20_000)}
+    texts[20_001] = " ".join(f"word{rng.randrange(1500)}" for _ in range(20_001))
+    few = Q.rule_bits(["few_distinct_words"])
+    found = {r.doc_id: bool(r.failed_rules & few) for r in Q.rule_ledger(documents(spark, texts)).collect()}
+    assert found == {4999: True, 5000: True, 20_000: True, 20_001: False}
