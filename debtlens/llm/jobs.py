@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from debtlens.llm import decontamination
 from debtlens.llm import near_duplicates as near
-from debtlens.llm import main_text, packing, quality_rules, secret_scan, warc
+from debtlens.llm import main_text, packing, quality_model, quality_rules, secret_scan, warc
 from debtlens.llm import shared_passages as passages
 from debtlens.llm import token_counts as counts
 from debtlens.llm import toxicity as toxic
@@ -64,6 +64,12 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxic.toxicity_scores(documents, toxic.fit_toxicity(documents, read_table(spark, folder, "labels")))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, from a model of the labelled ones that aren't held out."""
+    documents = read_table(spark, folder, "documents")
+    return quality_model.quality_scores(documents, quality_model.fit_quality(documents, read_table(spark, folder, "labels")))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements, failed rules and verdict under the current policy."""
     return quality_rules.judged_documents(read_table(spark, folder, "documents")).select(
