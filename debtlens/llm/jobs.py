@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from debtlens.llm import decontamination
 from debtlens.llm import near_duplicates as near
-from debtlens.llm import main_text, packing, quality_model, quality_rules, secret_scan, warc
+from debtlens.llm import main_text, packing, quality_model, quality_rules, secret_scan, token_alignment, warc
 from debtlens.llm import shared_passages as passages
 from debtlens.llm import token_counts as counts
 from debtlens.llm import toxicity as toxic
@@ -82,6 +82,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.aligned_tokens(read_table(spark, folder, "documents"), *paths)
+
+
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that recur in other documents."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
