@@ -72,13 +72,17 @@ class Aligner:
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in self.token_bytes]
         self.windows = Remembered(self._window, 400_000)
 
-    def _window(self, ids: bytes) -> tuple[str, bytes, bytes]:
-        """Groups of a window, written out, and the keys of the id pairs they link with how often they do.
+    def _window(self, ids: bytes) -> tuple[str, bytes] | None:
+        """Groups of a window, written out, and the keys of the id pairs they link, each followed by how often it is linked.
 
-        A window is the ids of the first tokenizer, ``BETWEEN``, and those of the second.
+        A window is the ids of the first tokenizer, ``BETWEEN``, and those of the
+        second. None if the two sides stand for different bytes.
         """
-        tokens, (a_sizes, b_sizes), written, links, times = array("i", ids), self.sizes, [], [], []
+        tokens, (a_sizes, b_sizes), written, links = array("i", ids), self.sizes, [], []
         j = first_b = tokens.index(BETWEEN) + 1
+        sides = zip(self.token_bytes, (tokens[: j - 1], tokens[j:]), strict=True)
+        if len({b"".join(map(token_bytes.__getitem__, side)) for token_bytes, side in sides}) > 1:
+            return None
         first_a = ahead = 0  # bytes by which the first tokenizer's tokens so far reach beyond the second's
         for i in range(first_b - 1):
             ahead += a_sizes[tokens[i]]
@@ -90,25 +94,20 @@ class Aligner:
             if i == first_a and j == first_b + 1:
                 x, y = tokens[i], tokens[first_b]
                 written.append(f"{x}|{y}")
-                links.append(x << 32 | y)
-                times.append(1)
+                links += (x << 32 | y, 1)
             else:
                 left, right = tokens[first_a : i + 1], tokens[first_b:j]
                 written.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
                 for (x, n), (y, m) in product(Counter(left).items(), Counter(right).items()):
-                    links.append(x << 32 | y)
-                    times.append(n * m)
+                    links += (x << 32 | y, n * m)
             first_a, first_b = i + 1, j
-        return ";".join(written), array("q", links).tobytes(), array("q", times).tobytes()
+        return ";".join(written), array("q", links).tobytes()
 
-    def align(self, a: list[int], b: list[int], data: bytes) -> tuple[str, np.ndarray, np.ndarray] | None:
-        """The groups of ``data``, the linked id pairs and how often each is linked.
+    def align(self, a: list[int], b: list[int]) -> tuple[str, np.ndarray, np.ndarray] | None:
+        """The groups of a text's tokens, the linked id pairs and how often each is linked.
 
-        None if the tokens of either side don't join to ``data``, or without data.
+        None if the two sides stand for different bytes.
         """
-        for ids, token_bytes in zip((a, b), self.token_bytes, strict=True):
-            if not data or b"".join(map(token_bytes.__getitem__, ids)) != data:
-                return None
         ids = [np.array(side, np.int32) for side in (a, b)]
         starts = [np.cumsum(n[i]) - n[i] for n, i in zip(self.lengths, ids, strict=True)]
         marked = [at[spaced[i]] for at, spaced, i in zip(starts, self.spaced, ids, strict=True)]
@@ -123,9 +122,12 @@ class Aligner:
         both[np.arange(len(b)) + np.repeat(a_cuts[1:] + order + 1, np.diff(b_cuts))] = ids[1]
         raw, cuts = both.tobytes(), (4 * cuts).tolist()
         windows = [self.windows[raw[i:j]] for i, j in zip(cuts, cuts[1:], strict=False)]
-        written, keys, times = zip(*windows, strict=True)
-        links, place = np.unique(np.frombuffer(b"".join(keys), np.int64), return_inverse=True)
-        times = np.bincount(place, np.frombuffer(b"".join(times), np.int64)).astype(np.int64)
+        if None in windows:
+            return None
+        written, pairs = zip(*windows, strict=True)
+        pairs = np.frombuffer(b"".join(pairs), np.int64)
+        links, place = np.unique(pairs[::2], return_inverse=True)
+        times = np.bincount(place, pairs[1::2]).astype(np.int64)
         return ";".join(written), links, times
 
 
@@ -136,8 +138,8 @@ def text_aligner(first_path: str, second_path: str) -> Callable[[str], tuple]:
     aligner = Aligner(a_bytes, b_bytes)
 
     def measure(text: str) -> tuple[int, int, int, int, str, list, list]:
-        a, b = (encode_a(" " + text), encode_b(text)) if text else ([], [])
-        found = aligner.align(a, b, (" " + text).encode() if text else b"")
+        a, b = (encode_a(" " + text), encode_b(text)) if text else ([], [])  # byte-level tokens always give the text back
+        found = aligner.align(a, b) if text else None
         if not found:
             return 0, 0, 0, 0, "", [], []
         groups, links, times = found

@@ -244,7 +244,8 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(path)
 
     def commit(self, messages: list[Written | None]) -> None:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, root = fs.FileSystem.from_uri(self.path)
+        store.create_dir(root)  # also when there were no rows, so that the empty archive can be read
         for path in (m.path for m in messages if m and m.path):
             store.move(path, path.removesuffix(".unfinished"))
 
