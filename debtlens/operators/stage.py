@@ -35,8 +35,8 @@ STAGED_DEBT_COLUMNS = (
 )
 
 
-def type_forms(raw_forms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Typed form columns, one row per raw line."""
+def type_forms(raw_forms: DataFrame, policy: Policy = DEFAULT_POLICY, *kept: str | Column) -> DataFrame:
+    """Typed form columns, one row per raw line, and the raw columns ``kept``."""
     return raw_forms.select(
         F.col("source_file"),
         clean_id("person_id").alias("person_id"),
@@ -44,11 +44,12 @@ def type_forms(raw_forms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         fold_department("department", policy).alias("department"),
         parse_money("net_income").alias("net_income"),
         parse_money("basic_expense").alias("basic_expense"),
+        *kept,
     )
 
 
-def type_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Typed debt columns, one row per raw object, before the id count."""
+def type_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY, *kept: str | Column) -> DataFrame:
+    """Typed debt columns, one row per raw object, before the id count, and the raw columns ``kept``."""
     return raw_debts.select(
         F.col("source_file"),
         clean_id("debt_id").alias("debt_id"),
@@ -58,6 +59,7 @@ def type_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         parse_money("balance").alias("balance"),
         parse_money("instalment").alias("instalment"),
         parse_int32("instalment_count").alias("instalment_count"),
+        *kept,
     )
 
 
@@ -82,7 +84,7 @@ def debt_rules(policy: Policy = DEFAULT_POLICY, with_repeats: bool = True) -> li
     rules = [
         (missing_id, F.col("debt_id").isNotNull()),
         (missing_person, F.col("person_id").isNotNull()),
-        (repeated, F.col("id_occurrences") <= 1),
+        (repeated, F.col("debt_id").isNull() | (F.col("id_occurrences") <= 1)),
         (bad_balance, F.col("balance") > 0),
         (bad_instalment, F.col("instalment") >= 0),
         (bad_type, F.col("creditor_type").isin(*policy.creditor_types)),
@@ -107,9 +109,12 @@ def first_reason(rules: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def stage_forms(raw_forms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every raw form line typed and cleaned, with ``is_valid``; no row is dropped."""
-    typed = type_forms(raw_forms, policy)
+def stage_forms(raw_forms: DataFrame, policy: Policy = DEFAULT_POLICY, *kept: str | Column) -> DataFrame:
+    """Every raw form line typed and cleaned, with ``is_valid``; no row is dropped.
+
+    Raw columns ``kept``, such as batch and captured_at, trace a row to its delivery.
+    """
+    typed = type_forms(raw_forms, policy, *kept)
     return typed.withColumn("is_valid", _all_pass(form_rules(policy)))
 
 
@@ -118,15 +123,15 @@ def count_debt_ids(typed_debts: DataFrame) -> DataFrame:
     return typed_debts.groupBy("debt_id").agg(F.count(F.lit(1)).alias("id_occurrences"))
 
 
-def stage_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every raw debt object typed and cleaned, with ``id_occurrences`` and ``is_valid``.
+def stage_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY, *kept: str | Column) -> DataFrame:
+    """Every raw debt object typed and cleaned, with ``id_occurrences``, ``is_valid`` and the raw columns ``kept``.
 
     The id count is pre-aggregated on the map side and joined back on the id
     (NULL-safe, so blank ids form one group), instead of a window that would
     buffer all rows of an id in one task. Adaptive execution splits the join
     where one id has very many rows.
     """
-    typed = type_debts(raw_debts, policy)
+    typed = type_debts(raw_debts, policy, *kept)
     counts = count_debt_ids(typed).withColumnRenamed("debt_id", "counted_id")
     counted = typed.join(counts, typed["debt_id"].eqNullSafe(counts["counted_id"])).drop("counted_id")
     return counted.withColumn("is_valid", _all_pass(debt_rules(policy, with_repeats=False)))

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtlens.operators import approx, checks, columns, facts, profiles
+from debtlens.operators import approx, checks, columns, corrections, facts, incomes, offers, profiles
 from debtlens.operators.layers import Layers
 from debtlens.operators.stage import admitted_rule, quarantined_rule
 from debtlens.policy import DEFAULT_POLICY, Policy
 from debtlens.session import stored, workspace
 from debtlens.sources import tables
+from debtlens.sources.snapshots import iso_utc, utc_now
 
 
 def layers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> Layers:
@@ -106,6 +107,17 @@ def batch_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.batch_quality_profile(layers(spark, folder).staged_debts)
 
 
+def correction_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything wrong with each rejected form and debt, to send back to whoever delivered it."""
+    raw = tables.raw_forms(spark, folder), tables.raw_debts(spark, folder), tables.landed_files(spark, folder)
+    return corrections.correction_requests(*raw, iso_utc(utc_now()))
+
+
+def implausible_incomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid forms whose income is far out of line, such as yearly pay typed as monthly."""
+    return incomes.implausible_incomes(stored(layers(spark, folder).valid_forms, "valid-forms"))
+
+
 # Indicators and summary ----------------------------------------------------------
 
 
@@ -121,6 +133,11 @@ def debt_proposals(spark: SparkSession, folder: str) -> DataFrame:
     return layers(spark, folder).debt_proposals
 
 
+def payable_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's proposal as monthly offers per debt, in whole cents that add up exactly."""
+    return offers.payable_offers(stored(layers(spark, folder).debt_proposals, "proposals"))
+
+
 def settlement_summary(spark: SparkSession, folder: str) -> DataFrame:
     return layers(spark, folder).settlement_summary
 

@@ -40,6 +40,7 @@ COMMIT_SCHEMA = StructType(
         StructField("location", StringType(), False),
         StructField("tag", StringType(), True),
         StructField("rows", LongType(), True),
+        StructField("schema", StringType(), True),
     ]
 )
 
@@ -62,6 +63,7 @@ class Commit:
     location: str
     tag: str | None = None
     rows: int | None = None
+    schema: str | None = None
 
 
 class VersionError(LookupError):
@@ -137,7 +139,7 @@ class VersionedTable:
         commits = self.commits()
         version = commits[-1].version + 1 if commits else 0
         while True:
-            commit = Commit(version, mode, iso_utc(self.clock()), location, tag, added)
+            commit = Commit(version, mode, iso_utc(self.clock()), location, tag, added, df.schema.json())
             if create_file(self.spark, f"{self._log}/{version:08d}.json", json.dumps(asdict(commit))):
                 return version
             version += 1
@@ -164,11 +166,15 @@ class VersionedTable:
         return [c for c in commits if start <= c.version <= version]
 
     def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
-        """The rows readable at ``version`` (the current version by default)."""
+        """The rows readable at ``version`` (the current version by default).
+
+        The columns are those of its last commit, which a version without rows
+        has nowhere else.
+        """
         chain = self._chain(version, self.commits())
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
+        if schema is None and chain[-1].schema:
+            schema = StructType.fromJson(json.loads(chain[-1].schema))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*(f"{self.root}/{c.location}" for c in chain))
 
     def history(self) -> DataFrame:
