@@ -84,5 +84,4 @@ def test_odd_rows(spark, scratch):
     rows = sorted((r.record_id, r.record_type) for r in W.read_archives(spark, scratch).collect())
     assert rows == [("<urn:page:7>", "response"), ("<urn:page:7>", "response"), ("<urn:page:>", "response")]
     W.write_pages(pages(spark, []), scratch + "/none")
-    Path(scratch, "none").mkdir(exist_ok=True)
     assert W.read_archives(spark, scratch + "/none").count() == 0
