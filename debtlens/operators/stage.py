@@ -126,15 +126,17 @@ def count_debt_ids(typed_debts: DataFrame) -> DataFrame:
 def stage_debts(raw_debts: DataFrame, policy: Policy = DEFAULT_POLICY, *kept: str | Column) -> DataFrame:
     """Every raw debt object typed and cleaned, with ``id_occurrences``, ``is_valid`` and the raw columns ``kept``.
 
-    The id count is pre-aggregated on the map side and joined back on the id
-    (NULL-safe, so blank ids form one group), instead of a window that would
-    buffer all rows of an id in one task. Adaptive execution splits the join
-    where one id has very many rows.
+    The id count is pre-aggregated on the map side, instead of a window that would
+    buffer all rows of an id in one task. Only ids that occur more than once, which
+    are few, are joined back (NULL-safe, so blank ids form one group). Adaptive
+    execution splits the join where one id has very many rows.
     """
     typed = type_debts(raw_debts, policy, *kept)
-    counts = count_debt_ids(typed).withColumnRenamed("debt_id", "counted_id")
-    counted = typed.join(counts, typed["debt_id"].eqNullSafe(counts["counted_id"])).drop("counted_id")
-    return counted.withColumn("is_valid", _all_pass(debt_rules(policy, with_repeats=False)))
+    valid = _all_pass(debt_rules(policy, with_repeats=False)).alias("is_valid")
+    repeated = count_debt_ids(typed).filter("id_occurrences > 1").select(F.col("debt_id").alias("repeated_id"), "id_occurrences")
+    counted = typed.select("*", valid).join(repeated, typed["debt_id"].eqNullSafe(F.col("repeated_id")), "left")
+    occurrences = F.coalesce("id_occurrences", F.lit(1)).cast("long").alias("id_occurrences")
+    return counted.select(*STAGED_DEBT_COLUMNS, occurrences, "is_valid", *typed.columns[len(STAGED_DEBT_COLUMNS) :])
 
 
 def valid_forms(staged_forms: DataFrame) -> DataFrame:
@@ -145,11 +147,11 @@ def valid_forms(staged_forms: DataFrame) -> DataFrame:
 def admitted_rule() -> Column:
     """Valid and the only row of its id.
 
-    Written as one expression over both the row's flag and the id count, so
-    the optimiser keeps it above the id-count join instead of pushing the
-    flag below it, where the money parsers would run a second time.
+    Written as one comparison of the id count with the row's flag, which the
+    optimiser can't take apart: it stays above the id-count join, and the flag isn't
+    pushed below it, where the money parsers would run a second time.
     """
-    return F.coalesce(F.col("is_valid") & (F.col("id_occurrences") == 1), F.lit(False))
+    return F.col("id_occurrences") == F.when(F.col("is_valid"), F.lit(1))
 
 
 def quarantined_rule() -> Column:
