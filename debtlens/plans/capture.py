@@ -135,3 +135,19 @@ def replay_from_snapshot(store: Store) -> tuple[DataFrame, DataFrame]:
     forms = publish_raw(store.spark, store.raw(FORMS).read(), store.published, RAW_FORMS_VIEW, store.clock)
     debts = publish_raw(store.spark, store.raw(DEBTS).read(), store.published, RAW_DEBTS_VIEW, store.clock)
     return forms, debts
+
+
+def withdraw_round(store: Store, landed: DataFrame, round: str | None = None) -> DataFrame:
+    """Take a delivery round (by default the first) out of the current debts; returns the current raw debts.
+
+    A new version hides the round's rows; nothing is written again, and earlier
+    versions stay as they were. A round that was never delivered is an error and
+    commits nothing.
+    """
+    rounds = debt_rounds(landed)
+    round = round or min(rounds, default=None)
+    if round not in rounds:
+        raise ValueError(f"debt round {round!r} was never delivered; there are {', '.join(rounds) or 'none'}")
+    debts = store.raw(DEBTS)
+    debts.replace(debts.read().limit(0), "batch", round)
+    return publish_raw(store.spark, debts.read(), store.published, RAW_DEBTS_VIEW, store.clock)

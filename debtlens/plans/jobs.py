@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from debtlens.operators import approx, checks, columns, corrections, facts, incomes, offers, profiles
 from debtlens.operators.layers import Layers
 from debtlens.operators.stage import admitted_rule, quarantined_rule
+from debtlens.plans import capture
+from debtlens.plans.layers import refresh_month as refresh
 from debtlens.policy import DEFAULT_POLICY, Policy
 from debtlens.session import stored, workspace
 from debtlens.sources import tables
-from debtlens.sources.snapshots import iso_utc, utc_now
+from debtlens.sources.files import file_batches
+from debtlens.sources.snapshots import VersionedTable, iso_utc, utc_now
 
 
 def layers(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> Layers:
@@ -142,6 +145,25 @@ def settlement_summary(spark: SparkSession, folder: str) -> DataFrame:
     return layers(spark, folder).settlement_summary
 
 
+def refresh_month(spark: SparkSession, folder: str, day: str = "2026-08-01", cutoff: str = "2026-08") -> DataFrame:
+    """The stored summary of all forms landed up to month ``cutoff``, with one date brought up to date by the later ones."""
+    forms, debts = tables.raw_forms(spark, folder), tables.raw_debts(spark, folder)
+    landed = file_batches(tables.landed_files(spark, folder), "forms").filter(F.col("batch") <= cutoff)
+    early = forms.join(landed.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    summary = VersionedTable(spark, workspace(spark, "summary"))
+    summary.overwrite(Layers(early, debts).settlement_summary, partition_by=["period"])
+    refresh(summary, forms, debts, day)
+    return summary.read().select(*facts.SUMMARY_COLUMNS)
+
+
+def withdraw_round(spark: SparkSession, folder: str, round: str | None = None) -> DataFrame:
+    """The settlement summary after a debt round (by default the first) was captured and withdrawn again."""
+    store = capture.Store(spark, workspace(spark, "withdrawal"))
+    forms, landed = tables.raw_forms(spark, folder), tables.landed_files(spark, folder)
+    capture.capture_tables(store, forms, tables.raw_debts(spark, folder), landed, publish=False)
+    return Layers(forms, capture.withdraw_round(store, landed, round)).settlement_summary
+
+
 def filter_period(spark: SparkSession, folder: str, day: str = DEFAULT_POLICY.report_day) -> DataFrame:
     return facts.filter_period(layers(spark, folder).settlement_summary, day)
 

@@ -11,7 +11,9 @@ write therefore never shows up: readers trust only committed versions, a
 retry writes a new attempt folder, and the folder of a failed attempt is
 removed by the writer that made it. An append stores only the new rows; reading
 version ``v`` unions the folders from the last overwrite at or before ``v``
-through ``v``, so time travel reads data in place and copies nothing.
+through ``v``, so time travel reads data in place and copies nothing. A
+replacement stores new rows for one value of a column, such as one month; from then
+on readers leave that value's earlier rows out. No other row is written again.
 
 The log is read anew for every operation, so writers in other processes are
 seen. A commit file is only ever created, never replaced: a writer that finds its
@@ -25,10 +27,11 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -41,6 +44,8 @@ COMMIT_SCHEMA = StructType(
         StructField("tag", StringType(), True),
         StructField("rows", LongType(), True),
         StructField("schema", StringType(), True),
+        StructField("column", StringType(), True),
+        StructField("value", StringType(), True),
     ]
 )
 
@@ -64,6 +69,8 @@ class Commit:
     tag: str | None = None
     rows: int | None = None
     schema: str | None = None
+    column: str | None = None  # a replacement replaces the earlier rows with this value, as text, in this column
+    value: str | None = None
 
 
 class VersionError(LookupError):
@@ -126,7 +133,15 @@ class VersionedTable:
         found = [c.version for c in self.commits() if c.tag == tag]
         return found[-1] if found else None
 
-    def _commit(self, df: DataFrame, mode: str, tag: str | None = None, partition_by: Sequence[str] = ()) -> int:
+    def _commit(
+        self,
+        df: DataFrame,
+        mode: str,
+        tag: str | None = None,
+        partition_by: Sequence[str] = (),
+        column: str | None = None,
+        value: str | None = None,
+    ) -> int:
         location = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{location}"
         try:
@@ -134,12 +149,14 @@ class VersionedTable:
         except Exception:
             remove_own_folder(self.spark, path)
             raise
-        # Rows added by this version, from the Parquet footers (no data is read).
+        # Rows added by this version (less those it replaces), from the Parquet footers (no data is read).
         added = self.spark.read.schema(df.schema).parquet(path).count()
+        if column:
+            added -= self.read().filter(F.col(column) == value).count()
         commits = self.commits()
         version = commits[-1].version + 1 if commits else 0
         while True:
-            commit = Commit(version, mode, iso_utc(self.clock()), location, tag, added, df.schema.json())
+            commit = Commit(version, mode, iso_utc(self.clock()), location, tag, added, df.schema.json(), column, value)
             if create_file(self.spark, f"{self._log}/{version:08d}.json", json.dumps(asdict(commit))):
                 return version
             version += 1
@@ -154,6 +171,16 @@ class VersionedTable:
             return self._commit(df, "overwrite", tag)
         return self._commit(df, "append", tag)
 
+    def replace(self, df: DataFrame, column: str, value: str, tag: str | None = None) -> int:
+        """Commit a version in which the rows with ``value`` in ``column`` are those of ``df``.
+
+        ``df`` may be empty, which takes the rows out. Its rows with other values
+        are left out. Stored files stay as they are, and a failed write leaves the
+        current version readable.
+        """
+        rows = df.select(*self.read().columns).filter(F.col(column) == value)
+        return self._commit(rows, "replace", tag, column=column, value=value)
+
     def _chain(self, version: int | None, commits: list[Commit]) -> list[Commit]:
         if not commits:
             raise VersionError(f"{self.root} has no committed version")
@@ -175,7 +202,13 @@ class VersionedTable:
         if schema is None and chain[-1].schema:
             schema = StructType.fromJson(json.loads(chain[-1].schema))
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(f"{self.root}/{c.location}" for c in chain))
+        parts: list[tuple[list[str], Column]] = [([], F.lit(True))]
+        for c in reversed(chain):  # each replacement hides rows of the versions before it
+            parts[-1][0].append(f"{self.root}/{c.location}")
+            if c.column:
+                parts.append(([], parts[-1][1] & ~F.col(c.column).eqNullSafe(F.lit(c.value))))
+        read = [reader.parquet(*reversed(paths)).filter(shown) for paths, shown in parts if paths]
+        return reduce(DataFrame.unionByName, reversed(read))
 
     def history(self) -> DataFrame:
         """One row per version: version, mode, committed_at, row_count, is_current.
