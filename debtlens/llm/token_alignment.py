@@ -121,14 +121,16 @@ class Aligner:
         both[np.arange(len(a)) + np.repeat(b_cuts[:-1] + order, np.diff(a_cuts))] = ids[0]
         both[np.arange(len(b)) + np.repeat(a_cuts[1:] + order + 1, np.diff(b_cuts))] = ids[1]
         raw, cuts = both.tobytes(), (4 * cuts).tolist()
-        windows = [self.windows[raw[i:j]] for i, j in zip(cuts, cuts[1:], strict=False)]
+        windows = list(map(self.windows.__getitem__, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
         if None in windows:
             return None
         written, pairs = zip(*windows, strict=True)
         pairs = np.frombuffer(b"".join(pairs), np.int64)
-        links, place = np.unique(pairs[::2], return_inverse=True)
-        times = np.bincount(place, pairs[1::2]).astype(np.int64)
-        return ";".join(written), links, times
+        links, times = pairs[::2], pairs[1::2]
+        if times.max() == 1:
+            return ";".join(written), *np.unique(links, return_counts=True)
+        links, place = np.unique(links, return_inverse=True)
+        return ";".join(written), links, np.bincount(place, times).astype(np.int64)
 
 
 @lru_cache(maxsize=2)
