@@ -28,12 +28,17 @@ def _money(c: str) -> str:
     )
 
 
+# Every day of two centuries in each accepted spelling: a text is a date if it is in this table.
+_CALENDAR = """(
+  SELECT CAST(day AS DATE) AS day,
+         unnest([y || '-' || m || '-' || d, d || '/' || m || '/' || y, y || '/' || m || '/' || d]) AS spelling
+  FROM (SELECT day, CAST(year(day) AS VARCHAR) AS y, lpad(CAST(month(day) AS VARCHAR), 2, '0') AS m,
+               lpad(CAST(day(day) AS VARCHAR), 2, '0') AS d
+        FROM range(TIMESTAMP '1900-01-01', TIMESTAMP '2100-01-01', INTERVAL 1 DAY) AS days(day)))"""
+
+
 def _period(c: str) -> str:
-    parts = []
-    for fmt in ("%Y-%m-%d", "%d/%m/%Y", "%Y/%m/%d"):
-        parsed = f"try_strptime({c}, '{fmt}')"
-        parts.append(f"CASE WHEN strftime({parsed}, '{fmt}') = {c} THEN CAST({parsed} AS DATE) END")
-    return f"coalesce({', '.join(parts)})"
+    return f"(SELECT any_value(calendar.day) FROM {_CALENDAR} AS calendar WHERE calendar.spelling = {c})"
 
 
 def _department(c: str) -> str:
