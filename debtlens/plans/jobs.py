@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtlens.operators import approx, checks, columns, corrections, facts, incomes, offers, profiles
+from debtlens.operators import approx, checks, columns, corrections, facts, incomes, offers, profiles, resolution, stage, summaries
 from debtlens.operators.layers import Layers
 from debtlens.operators.stage import admitted_rule, quarantined_rule
 from debtlens.plans import capture
@@ -18,7 +18,8 @@ from debtlens.plans.layers import refresh_month as refresh
 from debtlens.policy import DEFAULT_POLICY, Policy
 from debtlens.session import stored, workspace
 from debtlens.sources import tables
-from debtlens.sources.files import file_batches
+from debtlens.sources.files import file_batches, stamp_capture
+from debtlens.sources.publish import publish
 from debtlens.sources.snapshots import VersionedTable, iso_utc, utc_now
 
 
@@ -395,3 +396,60 @@ def summary_totals(spark: SparkSession, folder: str) -> DataFrame:
 def explain_orphans(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
     return profiles.explain_orphans(lay.orphan_debts, lay.valid_forms, lay.form_quarantine)
+
+
+# Decisions about the summary ----------------------------------------------------------
+
+
+def compare_protection_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What each possible rule for protected income would mean for people's proposals."""
+    return summaries.compare_protection_rules(layers(spark, folder).person_month)
+
+
+def publishable_summary(spark: SparkSession, folder: str, least: int = 5) -> DataFrame:
+    """The settlement summary for the public, without figures that give away a few people's debts."""
+    lay = layers(spark, folder).materialized(("person_month_sums", "settlement_summary"), lambda name, df: stored(df, name))
+    return summaries.publishable_summary(lay.person_month_sums, lay.settlement_summary, least)
+
+
+def explain_summary_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the settlement summary changed with the latest debt round."""
+    landed = tables.landed_files(spark, folder)
+    last = max(capture.debt_rounds(landed), default=None)
+    rounds = file_batches(landed, "debts").select(F.col("file_name").alias("source_file"), "batch")
+    debts = tables.raw_debts(spark, folder).join(rounds, "source_file", "left")
+    changes = summaries.debt_changes(debts, F.coalesce(F.col("batch") == F.lit(last), F.lit(False)))
+    forms = stored(layers(spark, folder).valid_forms, "valid-forms")
+    return summaries.explain_summary_change(stored(changes, "debt-changes"), forms)
+
+
+def trace_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the settlement summary with the delivered files behind it."""
+    landed, now, origin = tables.landed_files(spark, folder), iso_utc(utc_now()), ("batch", "captured_at")
+    forms = stamp_capture(tables.raw_forms(spark, folder), file_batches(landed, "forms"), now)
+    forms = stored(stage.stage_forms(forms, DEFAULT_POLICY, *origin), "staged-forms")
+    debts = stamp_capture(tables.raw_debts(spark, folder), file_batches(landed, "debts"), now)
+    debts = stored(stage.stage_debts(debts, DEFAULT_POLICY, *origin), "staged-debts")
+    return summaries.trace_summary(debts.filter(admitted_rule()), forms.filter("is_valid"))
+
+
+def resolve_forms(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Decide which form counts per person and month, and rebuild the summary from these.
+
+    Publishes resolved_forms, conflicting_forms (none of them chosen) and
+    resolved_summary under ``root``, and returns the first.
+    """
+    target = root or workspace(spark, "resolved")
+    lay = layers(spark, folder)
+    forms = stored(resolution.dated_forms(lay.valid_forms, tables.landed_files(spark, folder)), "dated-forms")
+    outcomes = stored(resolution.resolve_forms(forms), "outcomes")
+    resolved = publish(spark, outcomes.drop("arrived"), target, "resolved_forms")
+    publish(spark, resolution.conflicting_forms(forms, outcomes), target, "conflicting_forms")
+    kept = facts.person_month_sums(lay.admitted_debts, resolved.filter("outcome = 'kept'"))
+    publish(spark, facts.settlement_summary(kept), target, "resolved_summary", partition_by=("period",))
+    return resolved
+
+
+def creditor_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The many spellings of each creditor under one name."""
+    return resolution.creditor_register(layers(spark, folder).admitted_debts)
