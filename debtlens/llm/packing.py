@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,6 @@ from debtlens.session import stored
 
 #: Pieces that one task packs; only the last sequence of a task can be left with much room.
 PIECES_PER_TASK = 16_384
-#: The emptiest sequences that the local search tries as donors for a sequence with room.
-DONORS = 12
 #: How this vocabulary family splits lower-cased text; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Characters below this are in normal form and have one lower case in any context.
@@ -98,34 +95,76 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def best_exchange(taker: list[int], giver: list[int], sizes: list[int], room: int) -> tuple[tuple[int, ...], int | None]:
-    """The items to take from ``giver`` and the one to hand back (or none) that fill the most of ``room``."""
-    offers = {sizes[i]: (i,) for i in giver}
-    offers |= {sizes[i] + sizes[j]: (i, j) for i, j in combinations(giver, 2) if sizes[i] + sizes[j] not in offers}
-    best, found = 0, ((), None)
-    for back, size in [(None, 0), *((i, sizes[i]) for i in taker)]:
-        for offer, items in offers.items():
-            if best < offer - size <= room and (back is not None or len(items) == 1):
-                best, found = offer - size, (items, back)
-    return found
+def offers(sizes: list[int]) -> int:
+    """Bit n is set if one or two of the sizes add up to n."""
+    ones = twos = 0
+    for size in sizes:
+        twos |= ones << size
+        ones |= 1 << size
+    return ones | twos
+
+
+def picked(items: list[int], sizes: list[int], total: int) -> list[int]:
+    """One or two of the items whose sizes add up to ``total``."""
+    seen: dict[int, int] = {}
+    for i in items:
+        if sizes[i] == total:
+            return [i]
+        if total - sizes[i] in seen:
+            return [seen[total - sizes[i]], i]
+        seen.setdefault(sizes[i], i)
+    raise ValueError(f"no items of {total} together")
 
 
 def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
-    """Exchange items between bins with room until the fullest can take no more from the emptiest."""
+    """Exchange items between bins with room until no bin can take more from an emptier one.
+
+    All that the emptier bins could give is indexed by its size, so the exchange
+    that fills a bin most is found among all of them.
+    """
     fill = [sum(sizes[i] for i in b) for b in bins]
-    order = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=fill.__getitem__)
-    while len(order) > 1:
-        taker = order.pop()
-        for giver in order[:DONORS]:
-            while fill[taker] < capacity and bins[giver] and fill[giver] <= fill[taker]:
-                items, back = best_exchange(bins[taker], bins[giver], sizes, capacity - fill[taker])
-                if not items:
+    improved = True
+    while improved:
+        improved = False
+        order = [b for b in range(len(bins)) if 0 < fill[b] < capacity]
+        givers: list[set[int]] = [set() for _ in range(capacity + 1)]
+        offered, present = {}, 0
+
+        def index(b: int, bits: int) -> int:
+            """Replace what a bin offers; returns the sizes now on offer."""
+            changed, now = offered.get(b, 0) ^ bits, present
+            offered[b] = bits
+            while changed:
+                size = changed.bit_length() - 1
+                changed ^= 1 << size
+                givers[size] ^= {b}
+                now = now | 1 << size if givers[size] else now & ~(1 << size)
+            return now
+
+        for b in order:
+            present = index(b, offers([sizes[i] for i in bins[b]]))
+        while order:
+            order.sort(key=fill.__getitem__)
+            taker = order.pop()
+            present = index(taker, 0)
+            while fill[taker] < capacity:
+                best = (0, 0, None)
+                for back, size in [(None, 0), *((i, sizes[i]) for i in bins[taker])]:
+                    offer = (present & ((2 << capacity - fill[taker] + size) - 1)).bit_length() - 1
+                    if offer - size > best[0]:
+                        best = (offer - size, offer, back)
+                gain, offer, back = best
+                if not gain:
                     break
-                gain = sum(sizes[i] for i in items) - (0 if back is None else sizes[back])
-                bins[giver] = [i for i in bins[giver] if i not in items] + ([] if back is None else [back])
-                bins[taker] = [i for i in bins[taker] if i != back] + list(items)
+                giver = min(givers[offer], key=fill.__getitem__)
+                items = picked(bins[giver], sizes, offer)
+                returned = [] if back is None else [back]
+                bins[giver] = [i for i in bins[giver] if i not in items] + returned
+                bins[taker] = [i for i in bins[taker] if i != back] + items
                 fill[taker], fill[giver] = fill[taker] + gain, fill[giver] - gain
-        order = sorted((b for b in order if bins[b]), key=fill.__getitem__)
+                present = index(giver, offers([sizes[i] for i in bins[giver]]))
+                improved = True
+            order = [b for b in order if bins[b]]
     return [b for b in bins if b]
 
 

@@ -65,6 +65,23 @@ def test_packing_comes_close_to_the_bound():
     assert len(bins) <= -(-sum(sizes) // 2048) + 1
 
 
+def test_no_exchange_with_any_bin_is_left():
+    """Most items are longer than a third of a bin, so the bin that has the fitting one may be any."""
+    rng = random.Random(5)
+    sizes = [rng.randint(300, 1100) for _ in range(600)]
+    packed = P.best_fit(sizes, 2048)
+    bins = P.improve([list(b) for b in packed], sizes, 2048)
+    assert sorted(i for b in bins for i in b) == list(range(600)) and len(bins) <= len(packed)
+    fill = [sum(sizes[i] for i in b) for b in bins]
+    assert max(fill) <= 2048
+    for a, taker in enumerate(bins):
+        for b, giver in enumerate(bins):
+            if a == b or fill[b] > fill[a]:
+                continue
+            gives = [sizes[i] for i in giver] + [sizes[i] + sizes[j] for i in giver for j in giver if i < j]
+            assert not any(0 < give - back <= 2048 - fill[a] for give in gives for back in [0, *(sizes[i] for i in taker)])
+
+
 def test_empty_and_single(spark):
     assert P.packed(P.token_pieces(empty_documents(spark), FILE)).count() == 0
     row = P.packed(P.token_pieces(documents(spark, {9: None}), FILE)).first()
