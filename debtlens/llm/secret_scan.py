@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import json
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,8 +34,13 @@ SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "key", "signed")
 OPENSSH = b"openssh-key-v1\0"
+#: More fields than any private key has side by side.
+MOST_FIELDS = 16
 MASK = "[secret]"
 
+#: Gives the bytes from a start to an end, fewer if there are no more.
+Read = Callable[[int, int], bytes]
+
 
 class Finding(NamedTuple):
     """A secret of one kind at code points start to end (exclusive); the secret value itself starts at ``value``."""
@@ -44,47 +51,75 @@ class Finding(NamedTuple):
     value: int
 
 
-def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
-    """The (tag, content) fields of ASN.1 data if their lengths fill it exactly."""
-    fields, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data):
+def _fields(read: Read, at: int, end: int) -> list[tuple[int, int, int]] | None:
+    """(tag, start, end) of the ASN.1 fields between two places if they fill the space exactly and are few."""
+    fields = []
+    while at < end:
+        head = read(at, min(at + 6, end))
+        if len(head) < 2 or len(fields) == MOST_FIELDS:
             return None
-        tag, size, at = data[at], data[at + 1], at + 2
+        size, wide = head[1], 0
         if size & 0x80:
             wide = size & 0x7F
-            if not 1 <= wide <= 4 or at + wide > len(data):
+            if not 1 <= wide <= 4 or len(head) < 2 + wide:
                 return None
-            size, at = int.from_bytes(data[at : at + wide], "big"), at + wide
-        if at + size > len(data):
+            size = int.from_bytes(head[2 : 2 + wide], "big")
+        start = at + 2 + wide
+        at = start + size
+        if at > end:
             return None
-        fields.append((tag, data[at : at + size]))
-        at += size
+        fields.append((head[0], start, at))
     return fields
 
 
-def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are an ASN.1 or OpenSSH private key, judged by their nested structure.
+def _openssh_size(read: Read, available: int) -> int | None:
+    """How many bytes an OpenSSH key takes by its length fields; all there are if it is cut off."""
+
+    def number(at: int) -> int:
+        return int.from_bytes(read(at, at + 4), "big")
+
+    at = len(OPENSSH)
+    for _ in range(3):  # cipher, key derivation and its options, each after its length
+        at += 4 + number(at)
+    keys = number(at) if at + 4 <= available else 0
+    if not 1 <= keys <= 16:
+        return None
+    at += 4
+    for _ in range(keys + 1):  # the public keys and the private part
+        if at < available:
+            at += 4 + number(at)
+    return min(at, available)
+
+
+def private_key_size(read: Read, available: int) -> int | None:
+    """How many bytes the private key at the start of some bytes takes, judged by its nested structure; None if there is none.
 
     An ASN.1 private key is one sequence that opens with a small version number,
     followed by the integers of the key, an octet string or the key's algorithm.
-    Certificates and public keys have no such version and are no secrets.
+    Certificates and public keys have no such version and are no secrets. Only
+    the lengths are read, not what they skip, so a long key costs no more than a short one.
     """
-    if data.startswith(OPENSSH):
-        at = len(OPENSSH)
-        for _ in range(3):  # cipher, key derivation and its options, each after its length
-            at += 4 + int.from_bytes(data[at : at + 4], "big")
-        return at + 4 <= len(data) and 1 <= int.from_bytes(data[at : at + 4], "big") <= 16
-    outer = _fields(data)
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
-        return False
-    inner = _fields(outer[0][1])
-    if not inner or len(inner) < 2 or inner[0][0] != 0x02 or inner[0][1] not in (b"\0", b"\1"):
-        return False
-    tag, content = inner[1]
+    if read(0, len(OPENSSH)) == OPENSSH:
+        return _openssh_size(read, available)
+    head = read(0, 6)
+    wide = head[1] & 0x7F if len(head) == 6 and head[1] & 0x80 else 0
+    if len(head) < 6 or head[0] != 0x30 or wide > 4:
+        return None
+    end = 2 + wide + (int.from_bytes(head[2 : 2 + wide], "big") if wide else head[1])
+    inner = _fields(read, 2 + wide, end) if end <= available else None
+    if not inner or len(inner) < 2 or inner[0][0] != 0x02 or read(*inner[0][1:])[:2] not in (b"\0", b"\1"):
+        return None
+    tag, start, stop = inner[1]
     if tag == 0x30:
-        return bool(_fields(content)) and len(inner) > 2 and inner[2][0] == 0x04
-    return tag == 0x04 or tag == 0x02 and len(inner) >= 6 and all(t == 0x02 for t, _ in inner[:6])
+        is_key = bool(_fields(read, start, stop)) and len(inner) > 2 and inner[2][0] == 0x04
+    else:
+        is_key = tag == 0x04 or tag == 0x02 and len(inner) >= 6 and all(t == 0x02 for t, _, _ in inner[:6])
+    return end if is_key else None
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether the bytes are an ASN.1 or OpenSSH private key and nothing else."""
+    return private_key_size(lambda start, end: data[start:end], len(data)) == len(data)
 
 
 def is_signed_token(candidate: str) -> bool:
@@ -96,58 +131,53 @@ def is_signed_token(candidate: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
-def _decoded(joined: str) -> bytes:
-    """The bytes behind base64 without padding; a last letter that completes no byte is left out."""
-    joined = joined[: len(joined) - (len(joined) % 4 == 1)]
-    return base64.b64decode(joined + "=" * (-len(joined) % 4))
+class FoldedLetters:
+    """The base64 letters that follow a place in a text, across line ends, decoded only where they are read."""
 
+    def __init__(self, text: str, start: int) -> None:
+        self.places, self.counts, lines, self.end = [], [], [], start  # where lines start, and letters before them
+        count = 0
+        while line := KEY_LINE.match(text, self.end):
+            self.places.append(line.start(1))
+            self.counts.append(count)
+            lines.append(line[1])
+            count, self.end = count + len(line[1]), line.end()
+        self.letters = "".join(lines)
 
-def _key_size(head: bytes) -> int | None:
-    """How many bytes an ASN.1 private key takes by its first bytes; None if these open no such key."""
-    wide = head[1] & 0x7F if head[1] & 0x80 else 0
-    size = int.from_bytes(head[2 : 2 + wide], "big") if wide else head[1]
-    opens = wide <= 4 and head[2 + wide : 5 + wide] in (b"\2\1\0", b"\2\1\1")
-    return 2 + wide + size if opens else None
+    def number(self, place: int) -> int:
+        """How many letters come before a place in the text."""
+        line = bisect_right(self.places, place) - 1
+        return self.counts[line] + place - self.places[line]
 
+    def place_after(self, number: int) -> int:
+        """The place in the text after so many letters."""
+        line = bisect_left(self.counts, number) - 1
+        return self.places[line] + number - self.counts[line]
 
-def _openssh_size(data: bytes) -> int:
-    """How many bytes an OpenSSH key takes by its length fields; all there are if it is cut off."""
-    at, fields = len(OPENSSH), 3
-    while fields and at < len(data):
-        at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields - 1
-    fields = int.from_bytes(data[at : at + 4], "big") + 1  # the public keys and the private part
-    at += 4
-    while fields and at < len(data):
-        at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields - 1
-    return min(at, len(data))
+    def reader(self, first: int) -> Read:
+        """Reads the bytes that are encoded from letter number ``first`` on."""
+
+        def read(start: int, end: int) -> bytes:
+            joined = self.letters[first + start // 3 * 4 : first - (-end // 3 * 4)]
+            joined = joined[: len(joined) - (len(joined) % 4 == 1)]  # a last letter that completes no byte
+            return base64.b64decode(joined + "=" * (-len(joined) % 4))[start % 3 :][: end - start]
+
+        return read
 
 
 def encoded_keys(text: str) -> list[tuple[int, int]]:
     """Start and end of each private key in base64, also folded; letters that follow its last byte aren't part of it."""
-    found, over = [], 0
+    found, over, run = [], 0, None
     for m in KEY.finditer(text):
         start = m.start()
         if start < over:
             continue
-        openssh = m[0][0] == "b"
-        size = None if openssh else _key_size(_decoded(text[start : start + 20]))
-        if size is None and not openssh:
-            continue
-        wanted = len(text) if size is None else (4 * size + 2) // 3
-        lines, end = [], start
-        while wanted > 0 and (line := KEY_LINE.match(text, end)):
-            lines.append(line[1][:wanted])
-            end = line.start(1) + len(lines[-1])
-            wanted -= len(lines[-1])
-        data = _decoded("".join(lines))
-        if openssh:
-            wanted = (4 * _openssh_size(data) + 2) // 3
-            end = start
-            while wanted > 0 and (line := KEY_LINE.match(text, end)):
-                end = min(line.end(), line.start(1) + wanted)
-                wanted -= end - line.start(1)
-        if is_private_key(data):
-            over = PADDING.match(text, end).end()
+        if run is None or start >= run.end:
+            run = FoldedLetters(text, start)
+        first = run.number(start)
+        size = private_key_size(run.reader(first), (len(run.letters) - first) * 3 // 4)
+        if size:
+            over = PADDING.match(text, run.place_after(first + (4 * size + 2) // 3)).end()
             found.append((start, over))
     return found
 

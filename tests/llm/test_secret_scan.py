@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import time
 
 from debtlens.llm import secret_scan as S
 from tests.llm.odd_rows import documents, empty_documents, odd_documents
@@ -64,6 +65,24 @@ def test_keys_end_where_their_bytes_do():
     assert S.mask_secrets(f"{openssh}\nDB_HOST=nowhere") == "[secret]\nDB_HOST=nowhere"
 
 
+def test_long_texts_take_time_in_proportion():
+    """Lines that each open like a long key, a key folded after any letter, and one among many such lines."""
+    opening = base64.b64encode(b"\x30\x83\x0f\x00\x00\x02\x01\x00\x02\x82" + bytes(11)).decode()
+
+    def seconds(lines: int) -> float:
+        start = time.process_time()
+        assert S.find_secrets((opening + "\n") * lines) == []
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+    key = base64.b64encode(made_up_key()).decode().rstrip("=")
+    for width in (24, 25, 61, 64):
+        folded = "\n".join(key[i : i + width] for i in range(0, len(key), width))
+        text = f"{(opening + chr(10)) * 50}{folded}"
+        assert [(f.start, f.end) for f in S.find_secrets(text)] == [(50 * (len(opening) + 1), len(text))]
+
+
 def test_signed_tokens_need_a_method():
     assert kinds(made_up_token({"alg": "HS256"})) == ["signed"]
     assert kinds(made_up_token({"typ": "none"})) == []
