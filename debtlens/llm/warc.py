@@ -58,6 +58,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of files in one partition; a larger file is a partition of its own.
 PARTITION_BYTES = 64 << 20
 BATCH_RECORDS = 256
+#: Parts into which the pages with one payload are dealt when they learn which of them is the response.
+SALTS = 32
 #: A gzip header with an extra field "sl" that holds the compressed and the plain length of what follows.
 MEMBER = struct.Struct("<4sIBBH2sHII")
 MEMBER_START, SKIP = b"\x1f\x8b\x08\x04", b"sl"
@@ -285,9 +287,17 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    newest = pages.groupBy("digest").agg(F.max("page_id").alias("newest"))
-    pages = pages.join(newest, "digest").withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    revisit = (F.col("payload_bytes") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("newest"))
+    pages = pages.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+    # Only ids and digests are compared, and the pages of a very common payload are dealt over several tasks.
+    salt = F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int").alias("salt")
+    ids = pages.filter(F.col("payload_bytes") >= least_bytes).select("page_id", "digest", salt)
+    newest = ids.groupBy("digest").agg(F.max("page_id").alias("newest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    newest = newest.select("digest", "newest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    older = ids.join(newest, ["digest", "salt"]).filter(~F.col("page_id").eqNullSafe(F.col("newest")))
+    older = older.select(F.col("page_id").alias("older_id"), F.col("digest").alias("older_digest"), "newest").distinct()
+    same = pages["page_id"].eqNullSafe(older["older_id"]) & (pages["digest"] == older["older_digest"])
+    pages = pages.join(older, same, "left")
+    revisit = F.col("older_digest").isNotNull()
     record_id = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
     records = pages.select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
