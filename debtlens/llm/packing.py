@@ -35,25 +35,37 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     """A function that gives a text's token ids as little-endian 32-bit integers, without added special tokens.
 
     White space always separates tokens of this vocabulary, so each part between
-    two spaces is encoded once and remembered.
+    two spaces or line ends is encoded once and remembered. Most parts are plain
+    words, which go to the merges as they are.
     """
     tokenizer = Tokenizer.from_file(path)
     merges, letters = tokenizer.model, byte_letters()
     specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    codes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+    plain_specials = any(s.isalpha() for s in specials)
 
-    def encode_word(word: str) -> bytes:
-        tokens = merges.tokenize(word.encode().decode("latin-1").translate(letters))
-        return np.array([t.id for t in tokens], "<u4").tobytes()
+    def merged(word: str) -> bytes:
+        return b"".join([codes[t.id] for t in merges.tokenize(word)])
 
-    words = Remembered(encode_word, 500_000)
+    words = Remembered(lambda word: merged(word.encode().decode("latin-1").translate(letters)), 500_000)
 
     def encode_part(part: str) -> bytes:
+        if part.isascii() and part.isalpha() and not plain_specials:
+            return merged(part.lower())
         if max(part, default="") < PLAIN and not any(s in part for s in specials):
             return b"".join(map(words.__getitem__, WORDS.findall(part.lower())))
         return np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
 
     parts = Remembered(encode_part, 500_000)
-    return lambda text: b"".join(map(parts.__getitem__, text.split(" ")))
+    lower_specials = [s.lower() for s in specials]
+
+    def encode(text: str) -> bytes:
+        if text.isascii():  # then a word is looked up in lower case, unless that might turn it into a special string
+            lower = text.lower()
+            text = text if any(s in lower for s in lower_specials) else lower
+        return b"".join(map(parts.__getitem__, text.replace("\n", " ").split(" ")))
+
+    return encode
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0) -> DataFrame:

@@ -21,7 +21,7 @@ def library_ids(text: str) -> list[int]:
 
 def test_ids_equal_the_library():
     tokenizer, encode, rng = Tokenizer.from_file(FILE), P.text_encoder(FILE), random.Random(3)
-    parts = ["a", " ", "\n", "'s", "É", "12", ".", " The", "Σ", "\x85", "😀", "<|endoftext|>", "́", "İ", "ß"]
+    parts = ["a", " ", "\n", "'s", "É", "12", ".", " The", "THE", "<|EndOfText|>", "Σ", "\x85", "😀", "<|endoftext|>", "́", "İ", "ß"]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 10)))
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
@@ -76,7 +76,7 @@ def test_no_exchange_with_any_bin_is_left():
     assert max(fill) <= 2048
     for a, taker in enumerate(bins):
         for b, giver in enumerate(bins):
-            if a == b or fill[b] > fill[a]:
+            if fill[b] >= fill[a]:
                 continue
             gives = [sizes[i] for i in giver] + [sizes[i] + sizes[j] for i in giver for j in giver if i < j]
             assert not any(0 < give - back <= 2048 - fill[a] for give in gives for back in [0, *(sizes[i] for i in taker)])
