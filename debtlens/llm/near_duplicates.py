@@ -167,26 +167,35 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def block_counts(members: DataFrame) -> DataFrame:
+    """The number of blocks of each group (head, doc_id) that has several, once per salt: head, blocks, salt.
+
+    The copies keep a large group's documents from meeting in one task when they
+    learn that number. Groups of one block, which are nearly all, need no copies.
+    """
+    counts = members.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")).filter("blocks > 1")
+    return counts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def _links(classes: DataFrame, documents: DataFrame, percent: int, width: int) -> DataFrame:
     """Links (a, b) between the documents that stand for their classes."""
-    bands = classes.select("doc_id", F.explode("bands").alias("band"))
+    # What was exploded isn't broadcast: Spark's size estimates leave out how often a row was copied.
+    bands = classes.select("doc_id", F.explode("bands").alias("band")).hint("merge")
     heads = bands.groupBy("band").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stored(bands.join(heads, "band").select("head", "doc_id").distinct(), "candidates")
 
     # A group of k > 1 blocks is compared as all pairs of blocks; each document goes to the k - 1 pairs of its block.
-    # The number of blocks is copied to every salt, so that a large group's documents don't meet in one task for it.
-    sizes = members.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("k"))
-    sizes = sizes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = members.withColumn("salt", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SALTS)).cast("int"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("k")).alias("block")
-    placed = salted.join(sizes, ["head", "salt"]).select("head", "doc_id", "k", block)
+    placed = salted.join(block_counts(members).hint("merge"), ["head", "salt"], "left")
+    placed = placed.withColumn("k", F.coalesce("blocks", F.lit(1)))
+    placed = placed.select("head", "doc_id", "k", F.pmod(F.xxhash64("doc_id"), F.col("k")).alias("block"))
     other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("k") - 1, F.lit(0)))).alias("other")
     placed = placed.select("head", "doc_id", "k", "block", other).filter("k = 1 or other <> block")
     pair = F.struct("head", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
     places = placed.select("doc_id", pair.alias("g"))
 
     texts = documents.select("doc_id", "text").join(classes.select("doc_id", "planes"), "doc_id")
-    rows = texts.join(places, "doc_id").select("g", "doc_id", "planes", "text")
+    rows = texts.join(places.hint("merge"), "doc_id").select("g", "doc_id", "planes", "text")
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_numpy()

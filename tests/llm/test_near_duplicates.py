@@ -54,6 +54,14 @@ def test_components_equal_brute_force(spark, monkeypatch):
         assert all(r.kept == (r.component_id == i) for i, r in rows.items())
 
 
+def test_only_large_groups_are_copied_to_every_salt(spark):
+    small = [(head, head + i) for head in range(0, 2000, 2) for i in range(2)]
+    large = [(5000, 5000 + i) for i in range(N.BLOCK_ROWS + 1)]
+    counts = N.block_counts(spark.createDataFrame(small + large, "head long, doc_id long")).collect()
+    assert {(r.head, r.blocks) for r in counts} == {(5000, 2)}
+    assert sorted(r.salt for r in counts) == list(range(N.SALTS))
+
+
 def test_estimate_is_close_to_the_similarity():
     rng = np.random.default_rng(3)
     values = rng.integers(0, 2**63, 3000, dtype=np.uint64)
