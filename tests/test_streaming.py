@@ -60,6 +60,16 @@ def test_admission_retracts_repeated_ids_and_resumes(spark, scratch):
     assert sorted(r["debt_id"] for r in got.collect()) == ["D2", "D5"]
 
 
+def test_admission_keeps_no_state_that_grows_with_the_debts(spark, scratch):
+    _land(f"{scratch}/in", *DEBT_FILES[0], 0)
+    q = admission.start_admission(admission.debt_file_stream(spark, f"{scratch}/in"), f"{scratch}/sink", f"{scratch}/ck")
+    q.processAllAvailable()
+    progress = q.recentProgress
+    q.stop()
+    assert sum(p["numInputRows"] for p in progress) == 2
+    assert not any(p["stateOperators"] for p in progress)
+
+
 def test_form_quarantine_stream_matches_batch(spark, scratch):
     inbox = f"{scratch}/in"
     for i, (name, text) in enumerate(FORM_FILES):
