@@ -54,6 +54,26 @@ def test_offers_with_ties_copies_and_very_large_amounts(spark):
     assert Counter(rows_of(offers.payable_offers(table))) == Counter(plain_offers(table.collect()))
 
 
+def test_offers_of_large_person_months_are_ranked_in_parts_and_others_are_not(spark, monkeypatch):
+    rows = [
+        (f"d{i:03d}", name, "m", "x", None, Decimal(i % 9 + 1), None, Decimal(total), Decimal("7.77"))
+        for name, n in (("many", 90), ("few", 9))
+        for total in [sum(i % 9 + 1 for i in range(n))]
+        for i in range(n)
+    ]
+    schema = "debt_id string, person_id string, period string, department string, creditor string, balance decimal(18,2), "
+    table = spark.createDataFrame(rows, schema + "instalment decimal(18,2), total_debt decimal(28,2), capacity decimal(19,2)")
+    in_parts = []
+
+    def watched(shares, *args):
+        in_parts.extend(shares.select("person_id").distinct().collect())
+        return running_total(shares, *args)
+
+    monkeypatch.setattr(offers, "running_total", watched)
+    assert Counter(rows_of(offers.payable_offers(table, 50))) == Counter(plain_offers(table.collect()))
+    assert in_parts == [("many",)]
+
+
 def test_running_total_of_a_group_spread_over_parts(spark):
     table = spark.range(3000).select((F.col("id") % 10 == 0).alias("g"), F.col("id").alias("x"), (F.col("id") % 3).alias("n"))
     table = table.withColumn("g", F.when(F.col("g"), "small"))
