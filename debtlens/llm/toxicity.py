@@ -146,7 +146,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
     buckets = Remembered(word_terms, 100_000)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
     terms = measure_texts(texts, "doc_id", "text", terms_of, "terms array<int>")
-    terms = terms.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", F.explode("terms").alias("term")).persist()
+    # Kept as one list per document, which takes a fraction of the memory of a row per term.
+    listed = terms.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "terms").persist()
+    terms = listed.select("doc_id", "toxic", F.explode("terms").alias("term"))
 
     toxic_documents = sum(row.toxic for row in sample)
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("k"), F.count(F.lit(1)).alias("n")).filter("n > 2")
@@ -155,7 +157,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
     rows = {row.term: i for i, row in enumerate(clearest)}
     used = spark.createDataFrame([(t,) for t in rows], "term int")
     used = terms.join(F.broadcast(used), "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms")).collect()
-    terms.unpersist()
+    listed.unpersist()
     found = {row.doc_id: sorted(rows[t] for t in row.terms) for row in used}
     fitted = fit_machine([found.get(r.doc_id, []) for r in sample], [r.toxic for r in sample], len(rows))
     return Model(rows, *fitted)
