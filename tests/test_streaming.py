@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
+from debtlens.operators import stage
 from debtlens.operators.layers import Layers
 from debtlens.sources.tables import RAW_DEBTS_SCHEMA, RAW_FORMS_SCHEMA
 from debtlens.streaming import admission, quarantine, summary
@@ -99,3 +102,13 @@ def test_summary_stream_folds_files_in_arrival_order_and_resumes(spark, scratch)
     got = summary.SummaryState(spark, f"{scratch}/state").summary()
     assert_same_rows(rows_of(got), rows_of(_batch_layers(spark).settlement_summary))
     assert got.count() > 0
+
+
+def test_summary_folds_read_stored_rows_not_landed_files(spark, scratch):
+    """After its rows are committed, a batch that stopped resumes without its files and counts nothing twice."""
+    store = summary.SummaryState(spark, f"{scratch}/state")
+    layers = _batch_layers(spark)
+    store.debts.append(stage.type_debts(layers.raw_debts), tag="batch-0")
+    unreadable = layers.raw_debts.withColumn("debt_id", F.raise_error(F.lit("read again")).cast("string"))
+    store.fold("batch-0", unreadable, layers.raw_forms)
+    assert_same_rows(rows_of(store.summary()), rows_of(layers.settlement_summary))
