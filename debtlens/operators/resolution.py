@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
+from debtlens.session import stored
+
 FORM_VALUES = ("department", "net_income", "basic_expense")
 #: Stands for the arrival of a file without a landing, before all others.
 NEVER = -(1 << 62)
@@ -75,11 +77,12 @@ def creditor_register(admitted: DataFrame) -> DataFrame:
     Spellings with the same words are one name. A name that continues another,
     such as a bank followed by its branch, belongs to the most common name that
     begins it. Debts are added up per spelling first, so only distinct spellings
-    reach Python and the joins.
+    reach Python and the joins. They are stored: Spark would otherwise move the
+    filter on names below that sum, into Python for every debt.
     """
     spellings = admitted.filter(F.col("creditor").isNotNull()).groupBy("creditor")
     spellings = spellings.agg(F.count(F.lit(1)).alias("debts"), F.sum("balance").cast("decimal(28,2)").alias("total_balance"))
-    keyed = spellings.withColumn("keys", beginnings("creditor")).withColumn("name", F.try_element_at("keys", F.lit(-1)))
+    keyed = stored(spellings, "spellings").withColumn("keys", beginnings("creditor")).withColumn("name", F.try_element_at("keys", F.lit(-1)))
     names = keyed.filter(F.col("name").isNotNull()).groupBy("name").agg(
         F.sum("debts").alias("rows"),
         F.min(F.struct((-F.col("debts")).alias("order"), "creditor")).alias("top"),

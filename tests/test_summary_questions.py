@@ -6,6 +6,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,3 +210,18 @@ def test_creditors_with_branches_accents_and_no_words(spark):
     found = {r.creditor: r.register_name for r in resolution.creditor_register(table).collect()}
     assert found == {name: top for name, top, _ in plain_register(names)}
     assert found["banco sol s/a filial 3"] == found["Bánco-Sol"] == "Banco Sol" and found["--"] is None and found["Sol"] == "SOL"
+
+
+def test_only_distinct_creditors_reach_python(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    keys = resolution._beginnings
+
+    @F.pandas_udf("array<binary>")
+    def counted(names: pd.Series) -> pd.Series:
+        seen.add(len(names))
+        return names.map(keys)
+
+    monkeypatch.setattr(resolution, "beginnings", counted)
+    table = spark.range(1000).select(F.concat(F.lit("Banco "), F.col("id") % 3).alias("creditor"), F.lit(1).cast("decimal(18,2)").alias("balance"))
+    assert len(resolution.creditor_register(table).collect()) == 3
+    assert 0 < seen.value < 100
