@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.functions.indicators import (
@@ -124,11 +124,12 @@ def debt_proposals(admitted: DataFrame, forms: DataFrame, months: DataFrame) ->
     )
 
 
-def summary_parts(sums: DataFrame) -> DataFrame:
+def summary_parts(sums: DataFrame, *kept: str | Column) -> DataFrame:
     """What each person-month adds to each summary group: one row per creditor type of the person.
 
     Columns: person_id, the summary keys, debt_rows, total_balance,
-    current_instalment_total, proposed and commitment (its sum over debt rows).
+    current_instalment_total, proposed and commitment (its sum over debt rows),
+    and ``kept``, which may refer to the type's sums as ``t``.
     """
     parts = sums.filter(F.col("department").isNotNull()).select("*", F.explode("by_type").alias("t"))
     balance = (F.col("t.balance") * F.col("forms")).cast(TOTAL)
@@ -144,6 +145,7 @@ def summary_parts(sums: DataFrame) -> DataFrame:
         (F.col("t.instalment") * F.col("forms")).cast(TOTAL).alias("current_instalment_total"),
         allocate_proposal(F.col("capacity"), F.col("total_debt"), balance).alias("proposed"),
         (F.col("commitment_pct") * rows).alias("commitment"),
+        *kept,
     )
 
 
@@ -172,13 +174,30 @@ def summary_totals(sums: DataFrame) -> DataFrame:
     """The settlement summary with all its subtotals per month.
 
     A NULL department, band or creditor type means "all". People can't be added
-    up, since one person may have debts of several types: each total counts its
-    people anew.
+    up, since one person may have debts of several types and forms of several
+    departments. A person has the same types in each of them, so a total counts
+    the person's first row of the month or band, and the first type there.
     """
     period, *others = SUMMARY_KEYS
     sets = [[period, *some] for n in range(len(others) + 1) for some in combinations(others, n)]
-    totals = summary_parts(sums).groupingSets(sets, *SUMMARY_KEYS).agg(*_measures(F.count_distinct("person_id")))
-    return totals.select(*SUMMARY_COLUMNS)
+    month = Window.partitionBy("person_id", period)
+    ranked = sums.filter(F.col("department").isNotNull()).select(
+        "*",
+        (F.row_number().over(month.orderBy("band", "department")) == 1).alias("first_of_month"),
+        (F.row_number().over(Window.partitionBy("person_id", period, "band").orderBy("department")) == 1).alias("first_of_band"),
+    )
+    first_type = (F.col("t.creditor_type") == F.col("by_type")[0]["creditor_type"]).alias("first_type")
+
+    def people(counted: Column) -> Column:
+        return F.when(F.grouping("creditor_type") == 0, F.count_if(counted)).otherwise(F.count_if(counted & F.col("first_type")))
+
+    every = (
+        F.when(F.grouping("department") == 0, people(F.lit(True)))
+        .when(F.grouping("band") == 0, people(F.col("first_of_band")))
+        .otherwise(people(F.col("first_of_month")))
+    )
+    parts = summary_parts(ranked, "first_of_month", "first_of_band", first_type)
+    return parts.groupingSets(sets, *SUMMARY_KEYS).agg(*_measures(every)).select(*SUMMARY_COLUMNS)
 
 
 def as_date(day: str | dt.date) -> dt.date:

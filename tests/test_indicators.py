@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+from debtlens.operators.facts import summary_totals
 from debtlens.operators.layers import Layers
 from debtlens.plans import jobs
 from debtlens.sources.tables import RAW_DEBTS_SCHEMA, RAW_FORMS_SCHEMA
@@ -131,6 +132,15 @@ def test_totals_count_people_once(spark, odd_dir):
     assert_same_rows(rows_of(totals.dropna()), rows_of(lay.settlement_summary))
 
 
+def test_totals_don_t_shuffle_a_row_per_person_and_total(spark):
+    # A made-up person with forms of three departments in one month, two of them in the same band.
+    incomes = {"A": "4000", "B": "4000", "C": "900"}
+    forms = [("f.csv", "ANA", "2026-08-01", department, income, "100") for department, income in incomes.items()]
+    totals = summary_totals(layers(spark, forms).person_month_sums)
+    assert len(rows := totals.collect()) == 27 and {r.people for r in rows} == {1}
+    assert "distinct person_id" not in totals._jdf.queryExecution().toString()
+
+
 def test_orphans_are_explained(spark):
     forms = [
         ("f.csv", "sv 1", "2026-08-01", "Saúde", "4000", "1500"),
