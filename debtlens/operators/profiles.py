@@ -15,6 +15,7 @@ from debtlens.functions.normalize import clean_id
 from debtlens.operators.facts import PERSON_MONTH_KEYS, as_date
 from debtlens.operators.stage import admitted_rule, debt_rules, first_reason
 from debtlens.policy import DEFAULT_POLICY, Policy
+from debtlens.session import stored
 
 BIG_MONEY = "decimal(38,2)"
 
@@ -152,8 +153,16 @@ def duplicate_debt_ids(raw_debts: DataFrame) -> DataFrame:
 
 
 def repeated_debt_objects(raw_debts: DataFrame) -> DataFrame:
-    """Raw debt rows received two or more times, identical in every column (NULL equal to NULL)."""
-    return raw_debts.groupBy(*raw_debts.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    """Raw debt rows received two or more times, identical in every column (NULL equal to NULL).
+
+    Most rows are unique. They are told apart by a hash, which takes a fraction of
+    the memory of whole rows; only rows that share theirs are compared in full.
+    """
+    hashed = raw_debts.withColumn("__hash", F.xxhash64(*raw_debts.columns))
+    shared = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("__hash")
+    # Stored, so that Spark knows how few they are when it plans the join.
+    rows = hashed.join(stored(shared, "shared-hashes"), "__hash", "left_semi").groupBy(*raw_debts.columns)
+    return rows.agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 
 def repeated_forms(valid_forms: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from debtlens.operators import checks
 from debtlens.operators.layers import Layers
+from debtlens.operators.profiles import repeated_debt_objects
 from debtlens.policy import Policy
 from debtlens.sources.tables import RAW_DEBTS_SCHEMA, RAW_FORMS_SCHEMA
 
@@ -140,3 +141,10 @@ def test_conversions_pass_and_detect_a_wrong_case(spark):
     assert checks.check_conversions(spark).count() == 0
     wrong = (("bad", "1,00", Decimal("2.00")),)
     assert [r["label"] for r in checks.check_conversions(spark, money_cases=wrong, date_cases=()).collect()] == ["bad"]
+
+
+def test_unique_debts_are_not_grouped_whole(spark):
+    rows = [("f.json", None), ("f.json", None), (None, "f.json"), ("g.json", "D1"), ("g.json", "D1"), ("g.json", "D1"), ("g.json", "D2")]
+    found = repeated_debt_objects(spark.createDataFrame(rows, "source_file string, debt_id string"))
+    assert {tuple(r) for r in found.collect()} == {("f.json", None, 2), ("g.json", "D1", 3)}
+    assert "LeftSemi" in found._jdf.queryExecution().toString()
